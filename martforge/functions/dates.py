@@ -88,3 +88,15 @@ def whole_days_between(start, end) -> Column:
     s, e = as_column(start), as_column(end)
     elapsed = F.datediff(F.to_date(e), F.to_date(s)) * 86400 + (_seconds_of_day(e) - _seconds_of_day(s))
     return F.floor(elapsed / F.lit(86400)).cast("bigint")
+
+
+def utc_instant(ts) -> Column:
+    """The TIMESTAMP whose UTC wall clock equals a TIMESTAMP_NTZ value.
+
+    Event-time watermarks need TIMESTAMP; this conversion keeps week boundaries independent
+    of the session time zone.
+    """
+    c = as_column(ts)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
+    )

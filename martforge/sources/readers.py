@@ -24,8 +24,12 @@ def read_source(spark: SparkSession, tables_dir: str, name: str, schema: T.Struc
 
 
 def read_stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder of Parquet files of a source table as a stream, with its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).format("parquet")
+    """Read a landing folder of Parquet files of a source table as a stream, with its declared schema.
+
+    Files are found in sub-folders too (one sub-folder per delivery is common), without
+    treating folder names as partition columns.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).format("parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
