@@ -97,14 +97,16 @@ def insert_into(df: DataFrame, name: str, overwrite: bool = False) -> None:
 
 
 def cluster_for_write(df: DataFrame, partition_col: str, sort_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Range-partition rows on (partition column, sort columns) and sort them within tasks.
+    """Group rows of a partition into few, right-sized tasks and sort them for writing.
 
-    Each task then writes a contiguous run of partitions, so the file count stays close to the
-    task count instead of tasks x partitions, a large partition is split across several tasks,
-    and the files come out sorted as requested.
+    The rebalance hint hash-partitions on the table's partition column, and adaptive execution
+    then splits partitions that are too large (a big date is written by several tasks) and
+    merges small ones, so the file count stays close to one file per partition instead of
+    tasks x partitions. No sampling pass over the input is needed. Files come out sorted by
+    (partition column, sort columns).
     """
     keys = [partition_col, *sort_cols]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", partition_col).sortWithinPartitions(*keys)
 
 
 def stage(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
