@@ -54,15 +54,22 @@ def densify_weeks(
     With ``keep_fact_date`` the fact's own date is kept as ``date`` (NULL in gap weeks).
     """
     w = Window.partitionBy(*keys).orderBy(date)
-    nxt = F.lead(date).over(w)
-    is_first = F.row_number().over(w) == 1
+    ordered = facts.select(
+        *keys, date, *measures, F.lead(date).over(w).alias("_next"), (F.row_number().over(w) == 1).alias("_first")
+    )
     last_end = grid_end if grid_end is not None else F.date_add(F.col(date), tail_days)
-    seg_end = F.coalesce(F.date_sub(nxt, 7), last_end)
+    seg_end = F.coalesce(F.date_sub("_next", 7), last_end)
     if cap is not None:
         seg_end = F.least(seg_end, as_column(cap))
-    seg_start = F.col(date) if grid_start is None else F.when(is_first, grid_start).otherwise(F.col(date))
-    spans = facts.select(*keys, date, *measures, week_span(seg_start, seg_end).alias("_weeks"))
-    dense = spans.select(*keys, date, *measures, F.explode("_weeks").alias(out_date))
+    seg_start = F.col(date) if grid_start is None else F.when(F.col("_first"), grid_start).otherwise(F.col(date))
+    # Segment bounds become columns first, so bounds given as scalar subqueries run once.
+    bounded = ordered.select(*keys, date, *measures, seg_start.alias("_start"), seg_end.alias("_end"))
+    spans = bounded.select(*keys, date, *measures, week_span(F.col("_start"), F.col("_end")).alias("_weeks"))
+    # explode_outer plus a filter after it: a plain explode makes Catalyst infer a non-empty
+    # filter below the projections, which would copy the span bounds (and their subqueries).
+    dense = spans.select(*keys, date, *measures, F.explode_outer("_weeks").alias(out_date)).where(
+        F.col(out_date).isNotNull()
+    )
     hit = F.col(out_date) == F.col(date)
     cols = [*keys, out_date]
     if keep_fact_date:

@@ -153,10 +153,9 @@ def pair_week_cross_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = read_interactions(spark, tables_dir)
     usable = raw.where(F.col("user_id").isNotNull() & F.col("object_id").isNotNull() & F.col("started_at").isNotNull())
-    bounds = usable.agg(week_end(F.min("started_at")).alias("lo"), week_end(F.max("started_at")).alias("hi"))
-    return densify_weeks(
-        meeting_facts(raw), measures=["num_meetings"], grid_start=scalar(bounds, "lo"), grid_end=scalar(bounds, "hi")
-    )
+    bounds = usable.agg(F.struct(week_end(F.min("started_at")).alias("lo"), week_end(F.max("started_at")).alias("hi")).alias("b"))
+    span = scalar(bounds, "b")
+    return densify_weeks(meeting_facts(raw), measures=["num_meetings"], grid_start=span["lo"], grid_end=span["hi"])
 
 
 # ---------------------------------------------------------------------------------------------
