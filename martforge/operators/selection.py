@@ -38,3 +38,85 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str, cond: Column | No
     """Number of rows (or of rows meeting ``cond``) in each row's group, on every row."""
     expr = F.count(F.lit(1)) if cond is None else F.count(F.when(cond, F.lit(1)))
     return df.withColumn(name, expr.over(Window.partitionBy(*keys)).cast("bigint"))
+
+
+# Broadcast the per-group cut points only below this many split groups (each row holds the cuts
+# of one group); beyond it they are joined with a shuffle.
+MAX_BROADCAST_SPLIT_GROUPS = 100_000
+
+
+def rank_newest_split(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: str,
+    cond: Column,
+    split_rows: int = 2_000_000,
+    splits: int = 64,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """``rank_newest`` and ``rank_conditional`` for skewed groups, plus the group size.
+
+    Adds ``rn`` (position newest first, NULL times first, then larger ``tiebreak``), ``rn_2``
+    (position among rows meeting ``cond``, 0 for others) and ``total`` (rows in the group).
+
+    A group larger than ``split_rows`` is cut into ``splits`` buckets at approximate quantiles
+    of its time, rows of equal time always sharing a bucket, so no task sorts a whole hot group.
+    Ranks are computed within (group, bucket) and shifted by the row counts of the group's
+    earlier buckets, which come from a small aggregate. The result equals the single-window
+    ranking exactly; only the work is spread.
+    """
+    micros = F.unix_micros(
+        F.make_timestamp(
+            F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), F.col(ts)), F.lit("UTC")
+        )
+    )
+    rows = df.withColumn("_t", micros).withColumn("_c", cond)
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > split_rows).select(key)
+    fractions = [i / splits for i in range(1, splits)]
+    cuts = rows.join(hot, key, "left_semi").groupBy(key).agg(F.percentile_approx("_t", fractions, accuracy).alias("_cuts"))
+    if hot.count() <= MAX_BROADCAST_SPLIT_GROUPS:
+        cuts = F.broadcast(cuts)
+    with_cuts = rows.join(cuts, key, "left")
+    bucket = F.when(
+        F.col("_cuts").isNotNull() & F.col("_t").isNotNull(), F.size(F.filter("_cuts", lambda c: c > F.col("_t"))) + 1
+    ).otherwise(F.lit(0))
+    bucketed = with_cuts.withColumn("_b", bucket.cast("int")).drop("_cuts")
+
+    local = Window.partitionBy(key, "_b").orderBy(F.col(ts).desc_nulls_first(), F.col(tiebreak).desc())
+    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = bucketed.select(
+        "*",
+        F.row_number().over(local).alias("_rn"),
+        F.count(F.when(F.col("_c"), F.lit(1))).over(running).alias("_rc"),
+    )
+    per_bucket = bucketed.groupBy(key, "_b").agg(
+        F.count(F.lit(1)).alias("_bn"), F.count(F.when(F.col("_c"), F.lit(1))).alias("_bc")
+    )
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        key,
+        "_b",
+        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_cond_before"),
+        F.sum("_bn").over(Window.partitionBy(key)).alias("_total"),
+    )
+    out = ranked.join(offsets, [key, "_b"], "inner")
+    return out.select(
+        *df.columns,
+        (F.col("_rn") + F.col("_rows_before")).cast("bigint").alias("rn"),
+        F.when(F.col("_c"), F.col("_rc") + F.col("_cond_before")).otherwise(F.lit(0)).cast("bigint").alias("rn_2"),
+        F.col("_total").cast("bigint").alias("total"),
+    )
+
+
+def with_group_counts(df: DataFrame, key: str, counts: dict[str, Column]) -> DataFrame:
+    """Attach per-group counts of rows meeting each condition, from an aggregate joined back.
+
+    The aggregate combines map-side, and the join is a shuffle join that adaptive execution
+    splits when one group is much larger than the others, so a hot group never has to fit one
+    task (a whole-group window would).
+    """
+    agg = df.groupBy(key).agg(*[F.count(F.when(c, F.lit(1))).cast("bigint").alias(n) for n, c in counts.items()])
+    return df.join(agg, key, "left")

@@ -11,8 +11,10 @@ characters):
   recent meaningful reviews (the fallback then admits every older review within the cap);
 * kept reviews are joined to the catalog; missing courses vanish, repeated catalog rows repeat.
 
-The whole selection is one lazy plan with a single exchange on the course; the catalog join is
-left to Spark, which broadcasts the catalog when its measured size allows.
+The selection is one lazy plan. Ranks are computed per course, with courses above a size
+threshold split into time buckets so a dominant course is ranked by many tasks; per-course
+counts are aggregates joined back. The catalog join is left to Spark, which broadcasts the
+catalog when its measured size allows.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 
 from martforge.functions.dates import parse_timestamp_text, start_of_day
 from martforge.functions.text import char_length, plain_decimal
-from martforge.operators.selection import group_count, rank_conditional, rank_newest
+from martforge.operators.selection import rank_newest_split, with_group_counts
 from martforge.sources.readers import read_source
 from martforge.sources.tables import (
     cluster_for_write,
@@ -55,8 +57,11 @@ def recent_from(as_of: dt.date) -> dt.datetime:
     return dt.datetime.combine(as_of - dt.timedelta(days=RECENT_DAYS), dt.time())
 
 
-def usable_ranked(responses: DataFrame) -> DataFrame:
-    """Usable reviews with length, meaningful flag, both newest-first ranks and the course count."""
+def usable_ranked(responses: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
+    """Usable reviews with length, meaningful flag, both newest-first ranks and the course count.
+
+    Courses with more than ``split_rows`` usable reviews are ranked in parallel pieces.
+    """
     df = responses.select(
         *[c for c in responses.columns],
         parse_timestamp_text("response_date").alias("review_dttm"),
@@ -64,11 +69,9 @@ def usable_ranked(responses: DataFrame) -> DataFrame:
     ).where(F.col("object_id").isNotNull() & F.col("comment").isNotNull() & (F.col("comment_length") >= MIN_LENGTH))
     meaningful = F.col("comment_length") >= MEANINGFUL_LENGTH
     df = df.withColumn("is_meaningful_review", F.when(meaningful, 1).otherwise(0).cast("tinyint"))
-    df = rank_newest(df, ["object_id"], "review_dttm", "response_id", "rn")
-    df = rank_conditional(df, ["object_id"], "review_dttm", "response_id", meaningful, "rn_2")
-    df = group_count(df, ["object_id"], "total_responses")
-    return df.select(
-        *RESPONSE_COLUMNS, "rn", "rn_2", "total_responses", "is_meaningful_review",
+    ranked = rank_newest_split(df, "object_id", "review_dttm", "response_id", meaningful, split_rows=split_rows)
+    return ranked.select(
+        *RESPONSE_COLUMNS, "rn", "rn_2", F.col("total").alias("total_responses"), "is_meaningful_review",
         F.col("comment_length").cast("int"),
     )
 
@@ -84,12 +87,13 @@ def final_flags(flagged: DataFrame, as_of: dt.date) -> DataFrame:
     """Lift the age limit for courses with fewer than 10 recent meaningful reviews."""
     meaningful = F.col("is_meaningful_review") == 1
     recent = F.col("review_dttm") >= F.lit(recent_from(as_of))
-    df = group_count(flagged, ["object_id"], "total_meaningful_review", meaningful)
-    df = group_count(df, ["object_id"], "recent_meaningful", meaningful & recent)
+    df = with_group_counts(
+        flagged, "object_id", {"total_meaningful_review": meaningful, "recent_meaningful": meaningful & recent}
+    )
     final = F.when((F.col("include_flag") == 0) & (F.col("recent_meaningful") < MIN_REVIEWS), 1).otherwise(
         F.col("include_flag")
     )
-    return df.withColumn("final_include_flag", final.cast("tinyint"))
+    return df.select(*flagged.columns, "total_meaningful_review", "recent_meaningful", final.cast("tinyint").alias("final_include_flag"))
 
 
 def selected_reviews(responses: DataFrame, as_of: dt.date) -> DataFrame:
