@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import as_column
 
 # Letters each language rule counts, after Unicode lower-casing.
-LATIN_LETTERS = "[a-z]"
-CYRILLIC_LETTERS = "[а-яё]"
+LATIN_LETTERS = "a-z"
+CYRILLIC_LETTERS = "а-яё"
 
 # A plain decimal: optional sign, digits, optionally a dot and digits; nothing else.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -25,14 +25,24 @@ def count_matches(text, pattern: str) -> Column:
     return F.coalesce(F.regexp_count(as_column(text), F.lit(pattern)), F.lit(0)).cast("bigint")
 
 
+def count_letters(text, letters: str) -> Column:
+    """Number of characters of a character class body (such as 'a-z') after lower-casing; 0 for NULL.
+
+    Deleting every other character and taking the length is one pass and allocates one string,
+    where counting regex matches would build an array of all matches.
+    """
+    kept = F.regexp_replace(F.lower(F.coalesce(as_column(text), F.lit(""))), f"[^{letters}]", "")
+    return F.length(kept).cast("bigint")
+
+
 def count_latin(text) -> Column:
     """Letters a-z after lower-casing (accented Latin letters are not counted)."""
-    return count_matches(F.lower(as_column(text)), LATIN_LETTERS)
+    return count_letters(text, LATIN_LETTERS)
 
 
 def count_cyrillic(text) -> Column:
     """Letters а-я and ё after lower-casing."""
-    return count_matches(F.lower(as_column(text)), CYRILLIC_LETTERS)
+    return count_letters(text, CYRILLIC_LETTERS)
 
 
 def is_blank(text) -> Column:

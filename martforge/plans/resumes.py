@@ -38,12 +38,6 @@ HIT_COLUMNS = ["resume_id", "owner_id", "url", "url_w_contacts", "vacancy_code",
 LABELS = ("en", "ru")
 
 
-def current_fetches(payloads: DataFrame) -> DataFrame:
-    """Each resume's latest fetch (latest fetched_at, then larger fetch_id)."""
-    latest = payloads.groupBy("resume_id").agg(F.max(F.struct("fetched_at", "fetch_id", "payload")).alias("_c"))
-    return latest.select("resume_id", "_c.fetch_id", "_c.fetched_at", "_c.payload")
-
-
 def parse_documents(fetches: DataFrame) -> DataFrame:
     """Parse payloads once: a validity flag, the title and the job list with the fields the marts use."""
     doc = F.try_parse_json("payload")
@@ -83,23 +77,41 @@ def document_text() -> Column:
     return join_nonempty(parts)
 
 
+def classify_fetches(payloads: DataFrame) -> DataFrame:
+    """Every fetch parsed, with its text, letter counts and routing status."""
+    parsed = parse_documents(payloads).withColumn("text", F.when(F.col("well_formed"), document_text()))
+    counted = script_counts(parsed, "text")
+    status = F.when(~F.col("well_formed"), "error").when(threshold_label() == "eng", "flagged").otherwise("accepted")
+    return counted.withColumn("status", status)
+
+
+def current_documents(classified: DataFrame) -> DataFrame:
+    """Each resume's current fetch (latest fetched_at, then larger fetch_id) with everything derived from it.
+
+    Classifying before choosing keeps every later filter (on status or validity) above this
+    aggregate, so the parse and the letter counts are never repeated inside pushed-down filters.
+    """
+    cols = [c for c in classified.columns if c != "resume_id"]
+    latest = classified.groupBy("resume_id").agg(
+        F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_c")
+    )
+    return latest.select("resume_id", "_c.*")
+
+
 def resume_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current fetch of every resume, parsed, with its text (NULL for malformed payloads)."""
-    parsed = parse_documents(current_fetches(read_source(spark, tables_dir, "resume_payloads")))
-    return parsed.withColumn("text", F.when(F.col("well_formed"), document_text()))
+    """Current fetch of every resume: parsed, its text (NULL when malformed), letter counts and status."""
+    return current_documents(classify_fetches(read_source(spark, tables_dir, "resume_payloads")))
 
 
 def language_profile(docs: DataFrame) -> DataFrame:
     """Well-formed resumes with letter counts, shares and both rule labels."""
-    counted = script_shares(script_counts(docs.where("well_formed"), "text"))
+    counted = script_shares(docs.where("well_formed"))
     return counted.withColumn("majority_lang", majority_label()).withColumn("threshold_lang", threshold_label())
 
 
 def routing(docs: DataFrame) -> DataFrame:
     """Status per resume: 'error' for a malformed current payload, 'flagged' when English, else 'accepted'."""
-    counted = script_counts(docs.withColumn("text", F.coalesce("text", F.lit(""))), "text")
-    status = F.when(~F.col("well_formed"), "error").when(threshold_label() == "eng", "flagged").otherwise("accepted")
-    return counted.select("resume_id", status.alias("status")).withColumn("is_english", F.col("status") == "flagged")
+    return docs.select("resume_id", "status", (F.col("status") == "flagged").alias("is_english"))
 
 
 def flagged_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +253,9 @@ def resume_filter(
     root = root or new_run_folder(spark, "resume_filter")
     docs = resume_documents(spark, tables_dir)
     stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
-    resumes = stage(docs.select("resume_id", "fetch_id", "fetched_at", "payload", "well_formed", "text"), f"{root}/resumes-{stamp}")
+    resumes = stage(
+        docs.select("resume_id", "fetch_id", "fetched_at", "payload", "well_formed", "text", "status"), f"{root}/resumes-{stamp}"
+    )
     search_hits_clean(spark, tables_dir, root=root, table=table)
     flagged = routing(resumes).where(F.col("status") == "flagged")
     staged = stage(filter_hits(spark.table(table), flagged, codes), f"{root}/_staging/{table}-{stamp}")
