@@ -36,7 +36,8 @@ def week_end(day) -> Column:
 def last_completed_week(as_of) -> Column:
     """The latest Sunday strictly before ``as_of``: the newest week a run on ``as_of`` can close."""
     d = F.to_date(as_column(as_of))
-    return F.date_sub(d, F.dayofweek(d))  # dayofweek: Sunday = 1 ... Saturday = 7
+    # dayofweek: Sunday = 1 ... Saturday = 7; step back 1 day on Monday, ..., 7 days on Sunday.
+    return F.date_sub(d, ((F.dayofweek(d) + 5) % 7 + 1).cast("int"))
 
 
 def ordinal_week(day, origin: dt.date = ORDINAL_ORIGIN) -> Column:
