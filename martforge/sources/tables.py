@@ -24,12 +24,17 @@ _ATOMIC_STATS_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType,
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), used for staged and run output."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for staged and published output.
+
+    The cluster's checkpoint folder (``spark.checkpoint.dir``, or the context's checkpoint
+    directory) when set; otherwise the session's table warehouse (``spark.sql.warehouse.dir``),
+    which is where the catalog keeps tables anyway.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = spark.conf.get("spark.sql.warehouse.dir", None)
     if not value:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     return value.rstrip("/")
 
 
