@@ -64,7 +64,8 @@ def rank_newest_split(
     of its time, rows of equal time always sharing a bucket, so no task sorts a whole hot group.
     Ranks are computed within (group, bucket) and shifted by the row counts of the group's
     earlier buckets, which come from a small aggregate. The result equals the single-window
-    ranking exactly; only the work is spread.
+    ranking exactly; only the work is spread. When no group is that large, the plain windows
+    are used.
     """
     micros = F.unix_micros(
         F.make_timestamp(
@@ -75,8 +76,20 @@ def rank_newest_split(
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > split_rows).select(key)
     fractions = [i / splits for i in range(1, splits)]
+    hot_groups = hot.count()
+    if hot_groups == 0:
+        # No group needs splitting: one exchange on the key and windows sharing one sort.
+        whole = Window.partitionBy(key)
+        ordered = newest_first([key], ts, tiebreak)
+        running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select(
+            *df.columns,
+            F.row_number().over(ordered).cast("bigint").alias("rn"),
+            F.when(cond, F.count(F.when(cond, F.lit(1))).over(running)).otherwise(F.lit(0)).cast("bigint").alias("rn_2"),
+            F.count(F.lit(1)).over(whole).cast("bigint").alias("total"),
+        )
     cuts = rows.join(hot, key, "left_semi").groupBy(key).agg(F.percentile_approx("_t", fractions, accuracy).alias("_cuts"))
-    if hot.count() <= MAX_BROADCAST_SPLIT_GROUPS:
+    if hot_groups <= MAX_BROADCAST_SPLIT_GROUPS:
         cuts = F.broadcast(cuts)
     with_cuts = rows.join(cuts, key, "left")
     bucket = F.when(
