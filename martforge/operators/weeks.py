@@ -81,3 +81,23 @@ def densify_weeks(
 def scalar(df: DataFrame, column: str) -> Column:
     """The single value of a one-row frame as a scalar subquery column (evaluated once, no join)."""
     return df.select(column).scalar()
+
+
+def attach_calendar(
+    bounds: DataFrame,
+    calendar: DataFrame,
+    lo: str = "min_dt",
+    hi: str = "max_dt",
+    calendar_date: str = "calend_dt",
+) -> DataFrame:
+    """Rows of ``bounds`` joined to every row of a supplied weekly calendar with lo <= date <= hi.
+
+    A range join would be planned as a nested loop; instead each row generates the Sundays of its
+    range and joins the calendar on equality, so the calendar may carry its own columns (week
+    numbers, holidays) and the join is an ordinary hash or broadcast join. ``lo`` and ``hi`` must
+    be Sundays, like the calendar's dates.
+    """
+    weeks = bounds.withColumn(calendar_date, F.explode_outer(week_span(F.col(lo), F.col(hi)))).where(
+        F.col(calendar_date).isNotNull()
+    )
+    return weeks.join(calendar, calendar_date, "inner")

@@ -148,3 +148,15 @@ def test_dense_grid_equals_bounds_range_join(spark, sf001):
     from collections import Counter
 
     assert Counter(map(tuple, dense.collect())) == Counter(map(tuple, brute.collect()))
+
+
+def test_attach_calendar_equals_range_condition(spark):
+    from martforge.operators.weeks import attach_calendar
+
+    bounds = spark.createDataFrame(
+        [(1, 2, D(2025, 9, 7), D(2025, 9, 28)), (3, 4, D(2025, 12, 28), D(2025, 12, 28)), (5, 6, D(2026, 1, 4), D(2025, 1, 4))],
+        "user_id long, object_id long, min_dt date, max_dt date",
+    )
+    calendar = spark.createDataFrame([(d, i) for i, d in enumerate(sundays(D(2025, 8, 31), 20))], "calend_dt date, week_num int")
+    got = sorted(map(tuple, attach_calendar(bounds, calendar).select("user_id", "calend_dt", "week_num").collect()))
+    assert got == [(1, D(2025, 9, 7), 1), (1, D(2025, 9, 14), 2), (1, D(2025, 9, 21), 3), (1, D(2025, 9, 28), 4), (3, D(2025, 12, 28), 17)]
