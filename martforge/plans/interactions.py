@@ -383,3 +383,34 @@ __all__ = [
     "weekly_rolling_channels",
     "weekly_rolling_mart",
 ]
+
+
+def weekly_rebuild_vs_append(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """For the week a run on ``as_of`` closes, compare a full rebuild of the rolling mart with the append.
+
+    Both see only rows loaded before ``as_of``. The rebuild has a row for every pair whose grid
+    spans the week; the append has one for every pair with a meeting in the four weeks ending
+    it. Per pair present in either: both versions of the counts and a status of 'same',
+    'different', 'only_rebuild' or 'only_append'.
+    """
+    week = last_sunday_before(as_of)
+    raw = read_interactions(spark, tables_dir).where(F.col("loaded_at") < F.lit(dt.datetime.combine(as_of, dt.time())))
+    rebuilt = (
+        rolling_meetings(meeting_facts(raw.where(F.col("started_at") < F.lit(dt.datetime.combine(week + dt.timedelta(days=1), dt.time())))))
+        .where(F.col("calend_dt") == F.lit(week))
+        .select(*PAIR, F.col("num_meetings").alias("rebuild_num"), F.col("sum_num_meetings").alias("rebuild_sum"), F.lit(True).alias("_r"))
+    )
+    appended = completed_week_totals(raw, as_of).select(
+        *PAIR, F.col("num_meetings").alias("append_num"), F.col("sum_num_meetings").alias("append_sum"), F.lit(True).alias("_a")
+    )
+    both = rebuilt.join(appended, list(PAIR), "full")
+    same = F.col("rebuild_num").eqNullSafe(F.col("append_num")) & F.col("rebuild_sum").eqNullSafe(F.col("append_sum"))
+    status = (
+        F.when(F.col("_a").isNull(), "only_rebuild")
+        .when(F.col("_r").isNull(), "only_append")
+        .when(same, "same")
+        .otherwise("different")
+    )
+    return both.select(
+        *PAIR, F.lit(week).alias("calend_dt"), "rebuild_num", "rebuild_sum", "append_num", "append_sum", status.alias("status")
+    )
