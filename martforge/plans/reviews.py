@@ -354,3 +354,27 @@ def course_rating_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     value = plain_decimal("rating")
     status = F.when(F.col("rating").isNull(), "null").when(value.isNull(), "invalid").otherwise("ok")
     return courses.select("object_id", "rating", value.alias("rating_nval"), status.alias("status"))
+
+
+def review_mart_course_skew(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per course with usable reviews: its share of all usable reviews and of the mart's rows.
+
+    Shows how far the selection (rank cap, recency, fallback) evens out the mandatory courses
+    that dominate the review log. Shares are over all courses; a course absent from the catalog
+    keeps usable reviews but no mart rows.
+    """
+    responses, courses = _read(spark, tables_dir)
+    usable = usable_ranked(responses).groupBy("object_id").agg(F.count(F.lit(1)).alias("usable"))
+    mart = review_mart_rows(responses, courses, as_of, DEFAULT_LOADED_AT).groupBy(F.col("course_id").alias("object_id")).agg(
+        F.count(F.lit(1)).alias("mart_rows")
+    )
+    joined = usable.join(mart, "object_id", "left").withColumn("mart_rows", F.coalesce("mart_rows", F.lit(0)).cast("bigint"))
+    totals = joined.agg(F.sum("usable").alias("u"), F.sum("mart_rows").alias("m")).select(F.struct("u", "m").alias("t"))
+    t = totals.select("t").scalar()
+    return joined.select(
+        "object_id",
+        F.col("usable").cast("bigint").alias("usable"),
+        "mart_rows",
+        (F.col("usable") / t["u"]).alias("usable_share"),
+        F.when(t["m"] > 0, F.col("mart_rows") / t["m"]).alias("mart_share"),
+    )

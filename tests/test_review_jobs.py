@@ -11,6 +11,7 @@ CHECKED = [
     "course_review_branches",
     "catalog_gaps",
     "course_rating_conform",
+    "review_mart_course_skew",
 ]
 
 
