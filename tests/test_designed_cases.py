@@ -160,3 +160,17 @@ def test_attach_calendar_equals_range_condition(spark):
     calendar = spark.createDataFrame([(d, i) for i, d in enumerate(sundays(D(2025, 8, 31), 20))], "calend_dt date, week_num int")
     got = sorted(map(tuple, attach_calendar(bounds, calendar).select("user_id", "calend_dt", "week_num").collect()))
     assert got == [(1, D(2025, 9, 7), 1), (1, D(2025, 9, 14), 2), (1, D(2025, 9, 21), 3), (1, D(2025, 9, 28), 4), (3, D(2025, 12, 28), 17)]
+
+
+def test_owner_id_must_be_an_integer(spark):
+    import pytest
+
+    from martforge.plans.resumes import clean_hits
+    from martforge.sources.schemas import SEARCH_HITS
+
+    # Made-up hits: the second owner id is not a number, which must stop the load.
+    ok = spark.createDataFrame([("1", "42", "u", None, 1003, "new", 1), ("1", "42", "u", None, 1003, "new", 1)], SEARCH_HITS)
+    assert [r["owner_id"] for r in clean_hits(ok).collect()] == [42]
+    bad = spark.createDataFrame([("1", "42", "u", None, 1003, "new", 1), ("2", "4x2", "u", None, 1003, "new", 1)], SEARCH_HITS)
+    with pytest.raises(Exception, match="owner_id is not an integer"):
+        clean_hits(bad).collect()
