@@ -90,3 +90,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "LessThan(loaded_at,2026-12-01T00:00)" in pushed and "GreaterThanOr" in pushed
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "topic" not in scan and "duration_sec" not in scan
+
+
+def test_validation_outputs_cover_every_interaction_once(spark, odd):
+    root = tempfile.mkdtemp(prefix="martforge-validation-")
+    clean = interactions.interaction_validation(spark, odd, root=root)
+    quarantine = spark.read.parquet(f"{root}/interaction_quarantine")
+    ids = clean.select("interaction_id").unionByName(quarantine.select("interaction_id"))
+    raw = read_source(spark, odd, "interactions").select("interaction_id").distinct()
+    assert ids.count() == ids.distinct().count() == raw.count()
+    assert clean.where("user_id IS NULL OR object_id IS NULL OR started_at IS NULL").count() == 0
+    assert {r[0] for r in clean.select("channel").distinct().collect()} <= {"meeting", "call", "chat", "email"}
