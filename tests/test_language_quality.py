@@ -53,3 +53,18 @@ def test_alphabet_rules_on_designed_counts(spark):
     out = script_counts(df, "text").select("id", majority_label().alias("m"), threshold_label().alias("t"))
     got = {r["id"]: (r["m"], r["t"]) for r in out.collect()}
     assert got == {r[0]: (r[2], r[3]) for r in rows}
+
+
+def test_ngram_held_out_accuracy(spark, sf001):
+    """Train on four fifths of the labeled resumes and score the fifth it never saw."""
+    docs = resumes.resume_documents(spark, sf001).where("well_formed").select("resume_id", "text")
+    labels = spark.read.parquet(f"{sf001}/resume_labels.parquet").select("resume_id", F.col("lang").alias("label"))
+    fold = F.pmod(F.xxhash64("resume_id"), F.lit(5))
+    labeled = docs.join(labels, "resume_id").withColumn("_fold", fold)
+    model = train_ngram_model(labeled.where("_fold <> 0"), resumes.LABELS)
+    held_out = labeled.where("_fold = 0")
+    pred = predict_ngram(model, held_out.select("resume_id", "text"), resumes.LABELS, "resume_id")
+    scored = pred.join(held_out, "resume_id")
+    total = scored.count()
+    accuracy = scored.where(F.col("predicted_lang") == F.col("label")).count() / total
+    assert total >= 5 and accuracy >= 0.85

@@ -101,3 +101,12 @@ def test_validation_outputs_cover_every_interaction_once(spark, odd):
     assert ids.count() == ids.distinct().count() == raw.count()
     assert clean.where("user_id IS NULL OR object_id IS NULL OR started_at IS NULL").count() == 0
     assert {r[0] for r in clean.select("channel").distinct().collect()} <= {"meeting", "call", "chat", "email"}
+
+
+def test_review_partition_profile_rows_match_the_mart(spark, sf001):
+    prof = {r["review_year"]: r for r in reviews.review_mart_partition_profile(spark, sf001).collect()}
+    responses, courses = read_source(spark, sf001, "responses"), read_source(spark, sf001, "courses")
+    rows = reviews.review_mart_rows(responses, courses, reviews.DEFAULT_AS_OF, reviews.DEFAULT_LOADED_AT)
+    expected = {r[0]: r[1] for r in rows.groupBy("review_year").count().collect()}
+    assert {k: v["rows"] for k, v in prof.items()} == expected
+    assert all(v["files"] >= 1 and v["bytes"] > 0 for v in prof.values())
