@@ -60,8 +60,9 @@ def rank_newest_split(
     Adds ``rn`` (position newest first, NULL times first, then larger ``tiebreak``), ``rn_2``
     (position among rows meeting ``cond``, 0 for others) and ``total`` (rows in the group).
 
-    A group larger than ``split_rows`` is cut into ``splits`` buckets at approximate quantiles
-    of its time, rows of equal time always sharing a bucket, so no task sorts a whole hot group.
+    A group larger than ``split_rows`` is cut into buckets at approximate quantiles of its time
+    (rows of equal time always sharing a bucket) and its rows without a time at quantiles of the
+    tie-break, so no task sorts a whole hot group.
     Ranks are computed within (group, bucket) and shifted by the row counts of the group's
     earlier buckets, which come from a small aggregate. The result equals the single-window
     ranking exactly; only the work is spread. When no group is that large, the plain windows
@@ -88,14 +89,26 @@ def rank_newest_split(
             F.when(cond, F.count(F.when(cond, F.lit(1))).over(running)).otherwise(F.lit(0)).cast("bigint").alias("rn_2"),
             F.count(F.lit(1)).over(whole).cast("bigint").alias("total"),
         )
-    cuts = rows.join(hot, key, "left_semi").groupBy(key).agg(F.percentile_approx("_t", fractions, accuracy).alias("_cuts"))
+    # Rows without a time come first and are ordered by the tie-break alone, so they are cut at
+    # quantiles of the tie-break (buckets 0 .. splits-1); timed rows at quantiles of the time
+    # (buckets splits .. 2*splits-1). Larger values come first in both, so fewer cut points above.
+    undated = F.col("_t").isNull()
+    cuts = rows.join(hot, key, "left_semi").groupBy(key).agg(
+        F.percentile_approx(F.when(~undated, F.col("_t")), fractions, accuracy).alias("_cuts"),
+        F.percentile_approx(F.when(undated, F.col(tiebreak)), fractions, accuracy).alias("_idcuts"),
+    )
     if hot_groups <= MAX_BROADCAST_SPLIT_GROUPS:
         cuts = F.broadcast(cuts)
     with_cuts = rows.join(cuts, key, "left")
-    bucket = F.when(
-        F.col("_cuts").isNotNull() & F.col("_t").isNotNull(), F.size(F.filter("_cuts", lambda c: c > F.col("_t"))) + 1
-    ).otherwise(F.lit(0))
-    bucketed = with_cuts.withColumn("_b", bucket.cast("int")).drop("_cuts")
+    is_hot = F.col("_cuts").isNotNull() | F.col("_idcuts").isNotNull()
+    above_time = F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<bigint>")), lambda c: c > F.col("_t")))
+    above_id = F.size(F.filter(F.coalesce("_idcuts", F.array().cast("array<bigint>")), lambda c: c > F.col(tiebreak)))
+    bucket = (
+        F.when(~is_hot, F.lit(0))
+        .when(undated, above_id)
+        .otherwise(F.lit(splits) + above_time)
+    )
+    bucketed = with_cuts.withColumn("_b", bucket.cast("int")).drop("_cuts", "_idcuts")
 
     local = Window.partitionBy(key, "_b").orderBy(F.col(ts).desc_nulls_first(), F.col(tiebreak).desc())
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
