@@ -276,3 +276,31 @@ def vacancy_english_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("_flagged"), F.col("resume_id"))).cast("bigint").alias("english_resumes"),
     )
     return out.withColumn("english_share", F.col("english_resumes") / F.col("resumes"))
+
+
+def resume_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resumes fetched more than once whose title or routing status differs between first and latest fetch.
+
+    Each fetch is classified on its own (parse, text, letters, status); the first and the latest
+    fetch of a resume are picked with min_by / max_by over (fetched_at, fetch_id), which combine
+    map-side, so a resume fetched many times never needs a sort of its own.
+    """
+    classified = classify_fetches(read_source(spark, tables_dir, "resume_payloads"))
+    order = F.struct("fetched_at", "fetch_id")
+    picked = classified.groupBy("resume_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min_by(F.struct("title", "status"), order).alias("_first"),
+        F.max_by(F.struct("title", "status"), order).alias("_last"),
+    )
+    title_changed = ~F.col("_first.title").eqNullSafe(F.col("_last.title"))
+    status_changed = F.col("_first.status") != F.col("_last.status")
+    return picked.where((F.col("fetches") > 1) & (title_changed | status_changed)).select(
+        "resume_id",
+        F.col("fetches").cast("bigint").alias("fetches"),
+        F.col("_first.title").alias("first_title"),
+        F.col("_last.title").alias("latest_title"),
+        F.col("_first.status").alias("first_status"),
+        F.col("_last.status").alias("latest_status"),
+        title_changed.alias("title_changed"),
+        status_changed.alias("status_changed"),
+    )
