@@ -26,13 +26,10 @@ _ATOMIC_STATS_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType,
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for staged and published output.
 
-    The cluster's checkpoint folder (``spark.checkpoint.dir``, or the context's checkpoint
-    directory) when set; otherwise the session's table warehouse (``spark.sql.warehouse.dir``),
-    which is where the catalog keeps tables anyway.
+    It is the cluster's checkpoint folder: ``spark.checkpoint.dir``, or else the context's
+    checkpoint directory. Without one there is no folder that all executors are known to reach.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        value = spark.conf.get("spark.sql.warehouse.dir", None)
     if not value:
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     return value.rstrip("/")
@@ -124,8 +121,9 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    staged = df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
-    return staged.select(*[F.col(f.name).cast(f.dataType) for f in df.schema])
+    if not partition_by:
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in df.schema])
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, name: str, staging_path: str) -> DataFrame:
