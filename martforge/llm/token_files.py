@@ -135,13 +135,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             return pd.DataFrame({"data": [data]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                encoded = encoder.encode(text, end_id)
-                doc_ids.append(doc_id)
-                ids.append(encoded)
-                held += len(encoded) // ID_BYTES
-                if held >= block_ids:
-                    yield flush()
+            for at in range(0, len(batch), 500):
+                own = batch.iloc[at : at + 500]
+                for doc_id, encoded in zip(own["doc_id"].astype(object), encoder.encode_all(own["text"].tolist(), end_id)):
+                    doc_ids.append(doc_id)
+                    ids.append(encoded)
+                    held += len(encoded) // ID_BYTES
+                    if held >= block_ids:
+                        yield flush()
         if ids:
             yield flush()
         if offsets:

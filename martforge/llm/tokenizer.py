@@ -18,6 +18,8 @@ ID_BYTES = 4
 # break stands inside it or ends the text: such texts are encoded in one piece.
 _IRREGULAR_SPACE = re.compile(r"\s[ \n](?:\s|\Z)")
 _CUT = "\x00"
+# A word with ASCII punctuation after it; both kinds of tokenizer split between the two.
+_PUNCTUATED = re.compile(r"(.?[^\W\d_]+)([!-&(-/:-@\[-`{-~]{1,8})", re.DOTALL)
 
 
 def tokenizer_file(name: str) -> str:
@@ -41,38 +43,74 @@ def special_strings(path: str) -> tuple[str, ...]:
         return tuple(t["content"] for t in json.load(f).get("added_tokens", []))
 
 
-class _PieceIds(dict):
-    """piece -> little-endian unsigned 32-bit ids; starts over when full, so memory is bounded."""
+class TextEncoder:
+    """Encodes whole texts exactly as the tokenizers library does, without added special tokens.
+
+    The ids of pieces are cached in two halves: when the newer one is full it becomes the older
+    one, so memory is bounded and frequent pieces stay.
+    """
 
-    max_entries = 500_000
+    max_entries = 400_000
     max_piece_chars = 64
+    _mark = " !"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self._tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(piece) <= self.max_piece_chars:
-            if len(self) >= self.max_entries:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
-class TextEncoder:
-    """Encodes whole texts exactly as the tokenizers library does, without added special tokens."""
-
-    def __init__(self, path: str):
         self._special = special_strings(path)
-        self._ids = _PieceIds(path)
-
-    def encode(self, text: str | None, end_id: int | None = None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers; a null text has none but the end id."""
-        ids = b"".join(map(self._ids.__getitem__, split_pieces(text, self._special))) if text else b""
-        return ids if end_id is None else ids + end_id.to_bytes(ID_BYTES, "little")
+        self._tokenizer = Tokenizer.from_file(path)
+        marks = self._tokenizer.encode(f" a{self._mark} a", add_special_tokens=False).ids
+        self._mark_id = marks[1] if len(marks) == 3 else None
+        self._tails: dict[str, bytes] = {}
+        self._newer: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of new pieces. Most are encoded together, with a mark between them."""
+        together = [p for p in pieces if self._mark_id is not None and p[:1] in (" ", "\n") and "!" not in p and len(p) <= self.max_piece_chars]
+        alone = list(set(pieces).difference(together))
+        out = dict(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
+        for at in range(0, len(together), 1_000):
+            own = together[at : at + 1_000]
+            ids = self._ids([self._mark.join(own) + self._mark])[0]
+            ends = np.flatnonzero(ids == self._mark_id)
+            data, ends = ids.tobytes(), (ends * ID_BYTES).tolist()
+            out.update(zip(own, (data[a:b] for a, b in zip([0, *(e + ID_BYTES for e in ends)], ends, strict=False))))
+        return out
+
+    def _tail(self, tail: str) -> bytes:
+        """Ids of punctuation that follows a letter."""
+        if tail not in self._tails:
+            letter, both = self._ids(["a", f"a{tail}"])
+            if len(self._tails) >= self.max_entries:
+                self._tails.clear()
+            self._tails[tail] = both[len(letter) :].tobytes()
+        return self._tails[tail]
+
+    def encode_all(self, texts: list[str | None], end_id: int | None = None) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; a null text has none but the end id."""
+        split = [split_pieces(t, self._special) if t else [] for t in texts]
+        if len(self._newer) > self.max_entries:
+            self._newer, self._older = {}, self._newer
+        known, older = self._newer, self._older
+        distinct = set().union(*split)
+        punctuated = {p: m.groups() for p in distinct - known.keys() if (m := _PUNCTUATED.fullmatch(p))}
+        distinct.difference_update(punctuated)
+        distinct.update(word for word, _ in punctuated.values())
+        missing = distinct - known.keys()
+        found = {p: older[p] for p in missing if p in older}
+        known.update(found)
+        fresh = self._learn([p for p in missing if p not in found])
+        known.update(fresh)
+        known.update({p: known[word] + self._tail(tail) for p, (word, tail) in punctuated.items()})
+        end = b"" if end_id is None else end_id.to_bytes(ID_BYTES, "little")
+        out = [b"".join(map(known.__getitem__, pieces)) + end for pieces in split]
+        for piece in [*punctuated, *(p for p in fresh if len(p) > self.max_piece_chars)]:
+            del known[piece]
+        return out
 
 
 @lru_cache(maxsize=4)
@@ -81,12 +119,12 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def token_ids(text: Column | str, path: str, end_id: int | None = None) -> Column:
+def token_ids(text: Column | str, path: str, end_id: int | None = None, rows_at_once: int = 500) -> Column:
     """Column expression: the ids of a text as binary, four little-endian bytes per id."""
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        encoder = text_encoder(path)
-        return pd.Series([encoder.encode(t, end_id) for t in texts], dtype=object)
+        encoder, rows = text_encoder(path), texts.tolist()
+        return pd.Series([ids for i in range(0, len(rows), rows_at_once) for ids in encoder.encode_all(rows[i : i + rows_at_once], end_id)], dtype=object)
 
     return encode(text)
