@@ -135,8 +135,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             return pd.DataFrame({"data": [data]})
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                own = batch.iloc[at : at + 500]
+            for at in range(0, len(batch), 2_000):
+                own = batch.iloc[at : at + 2_000]
                 for doc_id, encoded in zip(own["doc_id"].astype(object), encoder.encode_all(own["text"].tolist(), end_id)):
                     doc_ids.append(doc_id)
                     ids.append(encoded)

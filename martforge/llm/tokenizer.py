@@ -119,7 +119,7 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def token_ids(text: Column | str, path: str, end_id: int | None = None, rows_at_once: int = 500) -> Column:
+def token_ids(text: Column | str, path: str, end_id: int | None = None, rows_at_once: int = 2_000) -> Column:
     """Column expression: the ids of a text as binary, four little-endian bytes per id."""
 
     @F.pandas_udf("binary")
