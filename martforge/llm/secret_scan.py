@@ -61,8 +61,8 @@ def _pair_counts(strings: DataFrame, name: str) -> DataFrame:
 def likelihood_ratios(random: DataFrame, ordinary: DataFrame) -> DataFrame:
     """Train both models; returns log ratio per character pair (pair, ratio), one row for each of the alphabet.
 
-    Both inputs hold labelled samples as ``value``. Counts start at one half, so without samples a
-    model is uniform.
+    Both inputs hold labelled samples as ``value``. What follows a rare character is estimated from
+    how common the next one is overall; without samples a model is uniform.
     """
     size = len(_ALPHABET)
     letter = lambda at: F.substring(F.lit(_ALPHABET), (at + 1).cast("int"), F.lit(1))
@@ -71,9 +71,13 @@ def likelihood_ratios(random: DataFrame, ordinary: DataFrame) -> DataFrame:
     for strings, name in ((random, "random"), (ordinary, "ordinary")):
         long_enough = strings.where(F.length("value") > 1)
         counts = counts.join(F.broadcast(_pair_counts(long_enough, name).where(F.length("pair") == 2)), "pair", "left")
-        counts = counts.withColumn(name, F.coalesce(name, F.lit(0)) + 0.5)
-    after = Window.partitionBy("first")
-    share = lambda name: F.col(name) / F.sum(name).over(after)
+        counts = counts.withColumn(name, F.coalesce(name, F.lit(0)))
+    after, before, everywhere = Window.partitionBy("first"), Window.partitionBy("second"), Window.partitionBy(F.lit(0))
+
+    def share(name: str) -> Column:
+        overall = (F.sum(name).over(before) + 0.5) / (F.sum(name).over(everywhere) + 0.5 * size)
+        return (F.col(name) + 10 * overall) / (F.sum(name).over(after) + 10)
+
     return counts.select("pair", F.log(share("random") / share("ordinary")).alias("ratio"))
 
 
