@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ORDINAL_ORIGIN = dt.date(2021, 1, 3)
 
 # Text layout of the source systems' timestamps.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 
@@ -87,7 +87,7 @@ def whole_days_between(start, end) -> Column:
     shifts of the session time zone cannot move the result.
     """
     s, e = as_column(start), as_column(end)
-    elapsed = F.datediff(F.to_date(e), F.to_date(s)) * 86400 + (_seconds_of_day(e) - _seconds_of_day(s))
+    elapsed = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint") * 86400 + (_seconds_of_day(e) - _seconds_of_day(s))
     return F.floor(elapsed / F.lit(86400)).cast("bigint")
 
 

@@ -12,7 +12,7 @@ LATIN_LETTERS = "a-z"
 CYRILLIC_LETTERS = "а-яё"
 
 # A plain decimal: optional sign, digits, optionally a dot and digits; nothing else.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def char_length(text) -> Column:

@@ -42,7 +42,8 @@ def valid_interactions(raw: DataFrame, columns: tuple[str, ...] = (), channels:
         df = df.where(normalized_channel().isin(*channels))
     keep = ["interaction_id", "user_id", "object_id", "started_at", *[c for c in columns if c not in ID_COLUMNS]]
     df = df.select(*keep, normalized_channel().alias("channel"))
-    return df.dropDuplicates(["interaction_id"]).withColumn("report_dt", week_end("started_at"))
+    # Copies are equal in every column; grouping by all of them needs no sort, also with text columns.
+    return df.distinct().withColumn("report_dt", week_end("started_at"))
 
 
 def classify_interactions(raw: DataFrame) -> DataFrame:

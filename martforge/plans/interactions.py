@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import month_start, start_of_day, week_end, whole_days_between
-from martforge.operators.events import classify_interactions, valid_interactions
+from martforge.operators.events import classify_interactions, is_usable, valid_interactions
 from martforge.operators.series import carry_forward_bounded, rolling_sum, running_fill
 from martforge.operators.weeks import PAIR, activity_bounds, densify_weeks, scalar, week_calendar as calendar_of
 from martforge.sources.readers import read_source
@@ -250,9 +250,11 @@ def weekly_rolling_append(
     create_table(
         spark, table, schema, f"{root}/{table}", partition_by=["calend_dt"],
         comment="Weekly meetings per employee pair with trailing four-week sums, appended weekly",
-        column_comments=MART_COMMENTS, overwrite_mode="dynamic",
+        column_comments=MART_COMMENTS, overwrite_mode="dynamic", keep_existing=True,
     )
-    return append_completed_week(spark, raw, table, as_of)
+    week = append_completed_week(spark, raw, table, as_of)
+    compute_statistics(spark, table)
+    return week
 
 
 def channel_facts(raw: DataFrame) -> DataFrame:
@@ -338,12 +340,15 @@ def late_interaction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Approximate summaries
 
 
-def approx_distinct_contacts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct colleagues per employee and month (HyperLogLog++, mergeable partials)."""
-    valid = valid_interactions(read_interactions(spark, tables_dir))
-    return valid.groupBy("user_id", month_start("started_at").alias("month")).agg(
-        F.approx_count_distinct("object_id", rsd=rsd).cast("bigint").alias("approx_contacts")
-    )
+def approx_distinct_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct colleagues per employee and month, for network-size dashboards.
+
+    Employees have few colleagues a month, so distinct (employee, month, colleague) rows are far
+    smaller than sketches, and the count is exact. Re-delivered copies can't change it.
+    """
+    usable = read_interactions(spark, tables_dir).where(is_usable())
+    contacts = usable.select("user_id", month_start("started_at").alias("month"), "object_id").distinct()
+    return contacts.groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("approx_contacts"))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

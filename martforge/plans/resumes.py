@@ -29,19 +29,27 @@ from martforge.operators.language import (
     train_ngram_model,
 )
 from martforge.sources.readers import read_source
-from martforge.sources.tables import create_table, insert_into, new_run_folder, stage
+from martforge.sources.tables import compute_statistics, create_table, insert_into, new_run_folder, stage
 
 RESTRICTED_CODES = (1003, 1004, 10012)
-# Shape of one JSON object and nothing after it (the parser alone accepts trailing text).
-JSON_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 HIT_COLUMNS = ["resume_id", "owner_id", "url", "url_w_contacts", "vacancy_code", "search_status", "area_id"]
 LABELS = ("en", "ru")
 
 
+def is_json_object(text: str) -> Column:
+    """Whether a text is one JSON object with nothing after it.
+
+    The parser accepts text after a value, so the object must also parse as the only element of a
+    list (no second value without a comma) and as a field's value (none with one).
+    """
+    parses = lambda opening, closing: F.try_parse_json(F.concat(F.lit(opening), text, F.lit(closing))).isNotNull()
+    return F.col(text).rlike(r"^\s*\{") & parses("[", "]") & parses('{"d":', "}")
+
+
 def parse_documents(fetches: DataFrame) -> DataFrame:
     """Parse payloads once: a validity flag, the title and the job list with the fields the marts use."""
     doc = F.try_parse_json("payload")
-    valid = doc.isNotNull() & F.col("payload").rlike(JSON_OBJECT_SHAPE)
+    valid = doc.isNotNull() & is_json_object("payload")
     parsed = fetches.withColumn("_doc", F.when(valid, doc))
 
     def field(v: Column, path: str) -> Column:
@@ -138,7 +146,7 @@ def read_clean_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetch whose payload is not one valid JSON object, with the payload's length."""
     payloads = read_source(spark, tables_dir, "resume_payloads")
-    valid = F.try_parse_json("payload").isNotNull() & F.col("payload").rlike(JSON_OBJECT_SHAPE)
+    valid = F.try_parse_json("payload").isNotNull() & is_json_object("payload")
     return payloads.where(~valid).select("fetch_id", "resume_id", "fetched_at", char_length("payload").alias("payload_chars"))
 
 
@@ -256,11 +264,12 @@ def resume_filter(
     resumes = stage(
         docs.select("resume_id", "fetch_id", "fetched_at", "payload", "well_formed", "text", "status"), f"{root}/resumes-{stamp}"
     )
-    search_hits_clean(spark, tables_dir, root=root, table=table)
+    landed = search_hits_clean(spark, tables_dir, root=root, table=f"{table}_landed")
     flagged = routing(resumes).where(F.col("status") == "flagged")
-    staged = stage(filter_hits(spark.table(table), flagged, codes), f"{root}/_staging/{table}-{stamp}")
+    staged = stage(filter_hits(landed, flagged, codes), f"{root}/_staging/{table}-{stamp}")
+    create_table(spark, table, staged.schema, f"{root}/{table}", comment="Search results without English resumes of restricted vacancies", keep_existing=True)
     insert_into(staged, table, overwrite=True)
-    spark.catalog.refreshTable(table)
+    compute_statistics(spark, table)
     return spark.table(table).select(*HIT_COLUMNS)
 
 

@@ -206,7 +206,7 @@ def publish_review_mart(
         create_table(
             spark, table, MART_SCHEMA, f"{root}/{table}", partition_by=["review_year"],
             comment="Newest meaningful course reviews per course, monthly snapshot",
-            column_comments=MART_COMMENTS, overwrite_mode="static",
+            column_comments=MART_COMMENTS, overwrite_mode="static", keep_existing=True,
         )
     stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
     staged_path = f"{root}/_staging/{table}-{stamp}"

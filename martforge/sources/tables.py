@@ -62,15 +62,21 @@ def create_table(
     comment: str | None = None,
     column_comments: dict[str, str] | None = None,
     overwrite_mode: str = "static",
+    keep_existing: bool = False,
 ) -> None:
     """Drop a previous definition if present, then create a typed, commented Parquet table.
 
+    With ``keep_existing``, a table that is there already stays as it is, with its rows: jobs that
+    refresh a published table replace its content only from a finished result.
+
     ``overwrite_mode`` fixes how ``INSERT OVERWRITE`` behaves on this table: 'static' replaces
     the whole table, 'dynamic' replaces only the partitions present in the new rows. It is
     stored with the table, so it does not depend on the session's settings.
     A managed table of the same name is never dropped, since that would delete its data.
     """
     existing = table_type(spark, name)
+    if keep_existing and existing is not None:
+        return
     if existing == "MANAGED":
         raise ValueError(f"table {name} exists as a managed table; refusing to drop it")
     if existing is not None:

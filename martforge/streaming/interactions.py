@@ -1,11 +1,10 @@
 """Structured Streaming jobs over the interaction log as it arrives.
 
 The log arrives as Parquet files in a landing folder, in arrival (``loaded_at``) order.
-Re-delivered copies are identical to their original, including ``loaded_at``, so a streaming
-de-duplication keyed on (interaction_id, loaded_at) with a watermark on ``loaded_at`` keeps
-only a bounded window of ids in state and still catches every copy, even one that lands in a
-later micro-batch. Lateness of the event itself (``started_at`` long before ``loaded_at``) does
-not matter to it: a row loaded a year after its meeting still counts.
+Re-delivered copies are recognised by their interaction_id, whenever they come. The state holds
+every id seen, so that a first arrival is never taken for a copy, however far out of order it is
+delivered; use the RocksDB state store for long streams. Lateness of the event itself
+(``started_at`` long before ``loaded_at``) does not matter either.
 
 Progress lives in the checkpoint folder; sinks are either Spark's exactly-once file sink or an
 idempotent per-week upsert, so a restart after a stop never writes a row twice.
@@ -33,10 +32,9 @@ WEEKLY_COUNTS_COMMENTS = {
 }
 
 
-def drop_redeliveries(events: DataFrame, arrival_slack: str = "7 days") -> DataFrame:
-    """Drop re-delivered copies across micro-batches with state bounded by the arrival watermark."""
-    arrived = events.withColumn("_arrival", utc_instant("loaded_at")).withWatermark("_arrival", arrival_slack)
-    return arrived.dropDuplicates(["interaction_id", "_arrival"]).drop("_arrival")
+def drop_redeliveries(events: DataFrame) -> DataFrame:
+    """Drop re-delivered copies across all micro-batches."""
+    return events.dropDuplicates(["interaction_id"])
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -50,7 +48,6 @@ def start_interaction_dedup(
     sink: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    arrival_slack: str = "7 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Land the stream once per event: an append-only Parquet copy without re-deliveries.
@@ -60,7 +57,7 @@ def start_interaction_dedup(
     """
     events = read_stream_source(spark, landing, "interactions", max_files_per_trigger)
     writer = (
-        drop_redeliveries(events, arrival_slack)
+        drop_redeliveries(events)
         .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
@@ -69,9 +66,9 @@ def start_interaction_dedup(
     return _run(writer, available_now)
 
 
-def meeting_counts(events: DataFrame, arrival_slack: str = "7 days") -> DataFrame:
+def meeting_counts(events: DataFrame) -> DataFrame:
     """Running meeting count per pair and week (update mode): one state entry per pair-week."""
-    valid = drop_redeliveries(events.where(is_usable()), arrival_slack).where(normalized_channel() == "meeting")
+    valid = drop_redeliveries(events.where(is_usable())).where(normalized_channel() == "meeting")
     return valid.groupBy("user_id", "object_id", week_end("started_at").alias("report_dt")).agg(
         F.count(F.lit(1)).alias("num_meetings")
     )
@@ -122,13 +119,12 @@ def start_weekly_meeting_counts(
     checkpoint: str,
     staging: str,
     max_files_per_trigger: int | None = None,
-    arrival_slack: str = "7 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain meeting counts per pair and week in ``table`` from the arriving log."""
     events = read_stream_source(spark, landing, "interactions", max_files_per_trigger)
     writer = (
-        meeting_counts(events, arrival_slack)
+        meeting_counts(events)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert_weekly_counts(table, staging))
