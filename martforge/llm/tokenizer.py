@@ -1,4 +1,8 @@
-"""Token ids of whole texts, with a bounded cache of word ids per Python worker."""
+"""Token ids of whole texts.
+
+Byte-level vocabularies are encoded from their ranks, straight into arrays. Others go through the
+tokenizers library, with a bounded cache of word ids per Python worker.
+"""
 
 from __future__ import annotations
 
@@ -113,10 +117,65 @@ class TextEncoder:
         return out
 
 
+# How the tokenizers library splits texts for byte-level vocabularies.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
+
+def _byte_characters() -> dict[str, int]:
+    """The character that stands for each byte: printable ones for themselves, the rest from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in printable)
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _byte_ranks(model: dict) -> dict[bytes, int] | None:
+    """Ids by byte string, if they also give the order of all merges; else None."""
+    vocab, options = model["model"]["vocab"], model["pre_tokenizer"] or {}
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]
+    made = [vocab[a + b] for a, b in merges]
+    special = {t["content"] for t in model["added_tokens"]}
+    plain = not model["normalizer"] and not any(model["model"].get(k) for k in ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges"))
+    if not plain or any(options.get(k) != v for k, v in _BYTE_LEVEL.items()) or made != sorted(set(made)):
+        return None
+    byte_of = _byte_characters()
+    ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in vocab.items() if token not in special}
+    return ranks if len(ranks) == 256 + len(merges) else None
+
+
+class ByteLevelEncoder:
+    """Encodes whole texts as ``TextEncoder`` does, for a byte-level vocabulary, without any cache."""
+
+    # The split pattern backtracks over white space, for which the library's memory is limited.
+    _long_space = re.compile(r"\s{10000}")
+
+    def __init__(self, path: str, ranks: dict[bytes, int], special: dict[str, int]):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self._encoding = tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._tokenizer = Tokenizer.from_file(path)
+
+    def _ids(self, text: str) -> bytes:
+        if self._long_space.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+    def encode_all(self, texts: list[str | None], end_id: int | None = None) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; a null text has none but the end id."""
+        end = b"" if end_id is None else end_id.to_bytes(ID_BYTES, "little")
+        return [(self._ids(text) if text else b"") + end for text in texts]
+
+
 @lru_cache(maxsize=4)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str) -> TextEncoder | ByteLevelEncoder:
     """The worker's encoder for a vocabulary file, kept between batches and tasks."""
-    return TextEncoder(path)
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)
+    ranks = _byte_ranks(model)
+    if ranks is None:
+        return TextEncoder(path)
+    return ByteLevelEncoder(path, ranks, {t["content"]: t["id"] for t in model["added_tokens"]})
 
 
 def token_ids(text: Column | str, path: str, end_id: int | None = None, rows_at_once: int = 2_000) -> Column:
