@@ -137,10 +137,26 @@ def similarity(left: Column | str, right: Column | str) -> Column:
     return compare(left, right)
 
 
+def probable_rows(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``wanted``, and a few others that share a bit with one.
+
+    The wanted ids are marked in a bitmap of ``bits`` bits. That bounds what is broadcast (8 MB), and
+    keeps most other texts out of the shuffle of the exact join that follows.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    marks = wanted.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    bitmap = marks.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marked"))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("marked", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "bucket")
+    return met.where(F.getbit(byte, bit % 8) == 1).select(*docs.columns)
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, folder: str, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` percent of their union."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stage(docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi"), f"{folder}/texts")
+    wanted = stage(wanted, f"{folder}/wanted")
+    texts = stage(probable_rows(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted).join(wanted, "doc_id"), f"{folder}/texts")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", similarity("text_a", "text_b"))
     return both.where(F.col("common.shared") * 100 >= F.col("common.total") * percent).select("a", "b")
