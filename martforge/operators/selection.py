@@ -1,148 +1,51 @@
-"""Newest-first selection within groups: ranks, conditional ranks and group counts.
-
-All windows here share one partitioning (the group key) and one ordering, so a job pays one
-exchange and one sort per group for every rank and count it adds.
-"""
+"""Newest-first selection within groups, by one plan for groups of every size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows without a time are ranked in blocks of 2^20 consecutive ids.
+ID_BLOCK_BITS = 20
+UNDATED = 2**31 - 1
 
-def newest_first(keys: Sequence[str], ts: str, tiebreak: str) -> Window:
-    """Group window ordered newest first; NULL times first (as in the source system), then larger ids."""
-    return Window.partitionBy(*keys).orderBy(F.col(ts).desc_nulls_first(), F.col(tiebreak).desc())
-
-
-def rank_newest(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, name: str = "rn") -> DataFrame:
-    """Position of each row in its group, newest first, from 1."""
-    return df.withColumn(name, F.row_number().over(newest_first(keys, ts, tiebreak)).cast("bigint"))
-
-
-def rank_conditional(
-    df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, cond: Column, name: str = "rn_2"
-) -> DataFrame:
-    """Position among the group's qualifying rows for a qualifying row, 0 for the others.
-
-    A running count over the same window as ``rank_newest``, so both share one sort.
-    """
-    running = newest_first(keys, ts, tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    qualifying = F.count(F.when(cond, F.lit(1))).over(running)
-    return df.withColumn(name, F.when(cond, qualifying).otherwise(F.lit(0)).cast("bigint"))
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str, cond: Column | None = None) -> DataFrame:
-    """Number of rows (or of rows meeting ``cond``) in each row's group, on every row."""
-    expr = F.count(F.lit(1)) if cond is None else F.count(F.when(cond, F.lit(1)))
-    return df.withColumn(name, expr.over(Window.partitionBy(*keys)).cast("bigint"))
 
+def _count_where(cond: Column) -> Column:
+    return F.count(F.when(cond, F.lit(1)))
 
-# Broadcast the per-group cut points only below this many split groups (each row holds the cuts
-# of one group); beyond it they are joined with a shuffle.
-MAX_BROADCAST_SPLIT_GROUPS = 100_000
 
+def rank_newest(df: DataFrame, key: str, ts: str, tiebreak: str, cond: Column, counts: dict[str, Column]) -> DataFrame:
+    """Rank each group's rows newest first, and count the group's rows that meet conditions.
 
-def rank_newest_split(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    tiebreak: str,
-    cond: Column,
-    split_rows: int = 2_000_000,
-    splits: int = 64,
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """``rank_newest`` and ``rank_conditional`` for skewed groups, plus the group size.
+    Adds ``rn`` (position in the group: NULL times first, then newer times, then larger ``tiebreak``),
+    ``rn_2`` (position among the rows that meet ``cond``, 0 for the others) and one column for each
+    entry of ``counts``. Rows with a NULL ``key`` are left out.
 
-    Adds ``rn`` (position newest first, NULL times first, then larger ``tiebreak``), ``rn_2``
-    (position among rows meeting ``cond``, 0 for others) and ``total`` (rows in the group).
-
-    A group larger than ``split_rows`` is cut into buckets at approximate quantiles of its time
-    (rows of equal time always sharing a bucket) and its rows without a time at quantiles of the
-    tie-break, so no task sorts a whole hot group.
-    Ranks are computed within (group, bucket) and shifted by the row counts of the group's
-    earlier buckets, which come from a small aggregate. The result equals the single-window
-    ranking exactly; only the work is spread. When no group is that large, the plain windows
-    are used.
+    Every day of a group is ranked on its own, and so is every block of ids among its rows without a
+    time; one small row per day tells how many rows are newer. No task sorts a whole group.
     """
-    micros = F.unix_micros(
-        F.make_timestamp(
-            F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), F.col(ts)), F.lit("UTC")
-        )
-    )
-    rows = df.withColumn("_t", micros).withColumn("_c", cond)
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > split_rows).select(key)
-    fractions = [i / splits for i in range(1, splits)]
-    hot_groups = hot.count()
-    if hot_groups == 0:
-        # No group needs splitting: one exchange on the key and windows sharing one sort.
-        whole = Window.partitionBy(key)
-        ordered = newest_first([key], ts, tiebreak)
-        running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select(
-            *df.columns,
-            F.row_number().over(ordered).cast("bigint").alias("rn"),
-            F.when(cond, F.count(F.when(cond, F.lit(1))).over(running)).otherwise(F.lit(0)).cast("bigint").alias("rn_2"),
-            F.count(F.lit(1)).over(whole).cast("bigint").alias("total"),
-        )
-    # Rows without a time come first and are ordered by the tie-break alone, so they are cut at
-    # quantiles of the tie-break (buckets 0 .. splits-1); timed rows at quantiles of the time
-    # (buckets splits .. 2*splits-1). Larger values come first in both, so fewer cut points above.
-    undated = F.col("_t").isNull()
-    cuts = rows.join(hot, key, "left_semi").groupBy(key).agg(
-        F.percentile_approx(F.when(~undated, F.col("_t")), fractions, accuracy).alias("_cuts"),
-        F.percentile_approx(F.when(undated, F.col(tiebreak)), fractions, accuracy).alias("_idcuts"),
-    )
-    if hot_groups <= MAX_BROADCAST_SPLIT_GROUPS:
-        cuts = F.broadcast(cuts)
-    with_cuts = rows.join(cuts, key, "left")
-    is_hot = F.col("_cuts").isNotNull() | F.col("_idcuts").isNotNull()
-    above_time = F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<bigint>")), lambda c: c > F.col("_t")))
-    above_id = F.size(F.filter(F.coalesce("_idcuts", F.array().cast("array<bigint>")), lambda c: c > F.col(tiebreak)))
-    bucket = (
-        F.when(~is_hot, F.lit(0))
-        .when(undated, above_id)
-        .otherwise(F.lit(splits) + above_time)
-    )
-    bucketed = with_cuts.withColumn("_b", bucket.cast("int")).drop("_cuts", "_idcuts")
-
-    local = Window.partitionBy(key, "_b").orderBy(F.col(ts).desc_nulls_first(), F.col(tiebreak).desc())
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.select(
-        "*",
-        F.row_number().over(local).alias("_rn"),
-        F.count(F.when(F.col("_c"), F.lit(1))).over(running).alias("_rc"),
+    undated = F.col(ts).isNull()
+    day = F.coalesce(F.unix_date(F.to_date(ts)), F.lit(UNDATED))
+    block = F.when(undated, F.coalesce(F.shiftright(F.col(tiebreak).cast("bigint"), ID_BLOCK_BITS), F.lit(-(2**62)))).otherwise(F.lit(0))
+    rows = df.select("*", day.alias("_day"), block.cast("bigint").alias("_block"))
+    part = [key, "_day", "_block"]
+
+    ordered = Window.partitionBy(*part).orderBy(F.col(ts).desc_nulls_first(), F.col(tiebreak).desc())
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.select("*", F.row_number().over(ordered).alias("_rn"), _count_where(cond).over(running).alias("_rn_2"), cond.alias("_cond"))
+
+    days = rows.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_rows"), _count_where(cond).alias("_matching"), *[_count_where(c).alias(n) for n, c in counts.items()]
     )
-    per_bucket = bucketed.groupBy(key, "_b").agg(
-        F.count(F.lit(1)).alias("_bn"), F.count(F.when(F.col("_c"), F.lit(1))).alias("_bc")
+    newer = Window.partitionBy(key).orderBy(F.desc("_day"), F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda name: F.coalesce(F.sum(name).over(newer), F.lit(0))
+    shifts = days.select(
+        *part, before("_rows").alias("_newer"), before("_matching").alias("_newer_2"),
+        *[F.sum(n).over(Window.partitionBy(key)).alias(n) for n in counts],
     )
-    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        key,
-        "_b",
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_cond_before"),
-        F.sum("_bn").over(Window.partitionBy(key)).alias("_total"),
-    )
-    out = ranked.join(offsets, [key, "_b"], "inner")
-    return out.select(
+    return ranked.join(shifts, part).select(
         *df.columns,
-        (F.col("_rn") + F.col("_rows_before")).cast("bigint").alias("rn"),
-        F.when(F.col("_c"), F.col("_rc") + F.col("_cond_before")).otherwise(F.lit(0)).cast("bigint").alias("rn_2"),
-        F.col("_total").cast("bigint").alias("total"),
+        (F.col("_rn") + F.col("_newer")).cast("bigint").alias("rn"),
+        F.when(F.col("_cond"), F.col("_rn_2") + F.col("_newer_2")).otherwise(F.lit(0)).cast("bigint").alias("rn_2"),
+        *counts,
     )
-
-
-def with_group_counts(df: DataFrame, key: str, counts: dict[str, Column]) -> DataFrame:
-    """Attach per-group counts of rows meeting each condition, from an aggregate joined back.
-
-    The aggregate combines map-side, and the join is a shuffle join that adaptive execution
-    splits when one group is much larger than the others, so a hot group never has to fit one
-    task (a whole-group window would).
-    """
-    agg = df.groupBy(key).agg(*[F.count(F.when(c, F.lit(1))).cast("bigint").alias(n) for n, c in counts.items()])
-    return df.join(agg, key, "left")

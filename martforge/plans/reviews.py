@@ -11,9 +11,9 @@ characters):
   recent meaningful reviews (the fallback then admits every older review within the cap);
 * kept reviews are joined to the catalog; missing courses vanish, repeated catalog rows repeat.
 
-The selection is one lazy plan. Ranks are computed per course, with courses above a size
-threshold split into time buckets so a dominant course is ranked by many tasks; per-course
-counts are aggregates joined back. The catalog join is left to Spark, which broadcasts the
+The selection is one lazy plan. Reviews are ranked per course and day, then shifted by the number
+of newer ones, so a dominant course is ranked by many tasks; the same small aggregate of days gives
+the per-course counts. The catalog join is left to Spark, which broadcasts the
 catalog when its measured size allows.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from martforge.functions.dates import parse_timestamp_text, start_of_day
 from martforge.functions.text import char_length, plain_decimal
-from martforge.operators.selection import rank_newest_split, with_group_counts
+from martforge.operators.selection import rank_newest
 from martforge.sources.readers import read_source
 from martforge.sources.tables import (
     cluster_for_write,
@@ -57,23 +57,31 @@ def recent_from(as_of: dt.date) -> dt.datetime:
     return dt.datetime.combine(as_of - dt.timedelta(days=RECENT_DAYS), dt.time())
 
 
-def usable_ranked(responses: DataFrame, split_rows: int = 2_000_000) -> DataFrame:
-    """Usable reviews with length, meaningful flag, both newest-first ranks and the course count.
-
-    Courses with more than ``split_rows`` usable reviews are ranked in parallel pieces.
-    """
+def usable_reviews(responses: DataFrame) -> DataFrame:
+    """Reviews with a course and a comment that is long enough, with their time, length and meaningful flag."""
     df = responses.select(
         *[c for c in responses.columns],
         parse_timestamp_text("response_date").alias("review_dttm"),
-        char_length("comment").alias("comment_length"),
+        char_length("comment").cast("int").alias("comment_length"),
     ).where(F.col("object_id").isNotNull() & F.col("comment").isNotNull() & (F.col("comment_length") >= MIN_LENGTH))
-    meaningful = F.col("comment_length") >= MEANINGFUL_LENGTH
-    df = df.withColumn("is_meaningful_review", F.when(meaningful, 1).otherwise(0).cast("tinyint"))
-    ranked = rank_newest_split(df, "object_id", "review_dttm", "response_id", meaningful, split_rows=split_rows)
-    return ranked.select(
-        *RESPONSE_COLUMNS, "rn", "rn_2", F.col("total").alias("total_responses"), "is_meaningful_review",
-        F.col("comment_length").cast("int"),
-    )
+    return df.withColumn("is_meaningful_review", F.when(F.col("comment_length") >= MEANINGFUL_LENGTH, 1).otherwise(0).cast("tinyint"))
+
+
+COURSE_COUNTS = ["total_meaningful_review", "recent_meaningful"]
+
+
+def ranked_with_counts(responses: DataFrame, as_of: dt.date) -> DataFrame:
+    """Usable reviews with both newest-first ranks and the counts of their course that later stages need."""
+    meaningful = F.col("is_meaningful_review") == 1
+    recent = F.col("review_dttm") >= F.lit(recent_from(as_of))
+    counts = {"total_responses": F.lit(True), "total_meaningful_review": meaningful, "recent_meaningful": meaningful & recent}
+    ranked = rank_newest(usable_reviews(responses), "object_id", "review_dttm", "response_id", meaningful, counts)
+    return ranked.select(*RESPONSE_COLUMNS, "rn", "rn_2", "total_responses", "is_meaningful_review", "comment_length", *COURSE_COUNTS)
+
+
+def usable_ranked(responses: DataFrame) -> DataFrame:
+    """Usable reviews with length, meaningful flag, both newest-first ranks and the course count."""
+    return ranked_with_counts(responses, DEFAULT_AS_OF).drop(*COURSE_COUNTS)
 
 
 def recent_flags(ranked: DataFrame, as_of: dt.date) -> DataFrame:
@@ -83,22 +91,18 @@ def recent_flags(ranked: DataFrame, as_of: dt.date) -> DataFrame:
     return ranked.where(F.col("total_responses") >= MIN_REVIEWS).withColumn("include_flag", flag)
 
 
-def final_flags(flagged: DataFrame, as_of: dt.date) -> DataFrame:
+def final_flags(flagged: DataFrame) -> DataFrame:
     """Lift the age limit for courses with fewer than 10 recent meaningful reviews."""
-    meaningful = F.col("is_meaningful_review") == 1
-    recent = F.col("review_dttm") >= F.lit(recent_from(as_of))
-    df = with_group_counts(
-        flagged, "object_id", {"total_meaningful_review": meaningful, "recent_meaningful": meaningful & recent}
-    )
     final = F.when((F.col("include_flag") == 0) & (F.col("recent_meaningful") < MIN_REVIEWS), 1).otherwise(
         F.col("include_flag")
     )
-    return df.select(*flagged.columns, "total_meaningful_review", "recent_meaningful", final.cast("tinyint").alias("final_include_flag"))
+    others = [c for c in flagged.columns if c not in COURSE_COUNTS]
+    return flagged.select(*others, *COURSE_COUNTS, final.cast("tinyint").alias("final_include_flag"))
 
 
 def selected_reviews(responses: DataFrame, as_of: dt.date) -> DataFrame:
     """Reviews the mart keeps, before the catalog join."""
-    final = final_flags(recent_flags(usable_ranked(responses), as_of), as_of)
+    final = final_flags(recent_flags(ranked_with_counts(responses, as_of), as_of))
     return final.where(
         (F.col("final_include_flag") == 1)
         & (F.col("rn_2") <= RANK_CAP)
@@ -192,7 +196,7 @@ def review_recent_flags(spark: SparkSession, tables_dir: str, as_of: dt.date = D
 
 def review_final_flags(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Third stage: the fallback to older reviews for courses short of recent meaningful ones."""
-    return final_flags(recent_flags(usable_ranked(read_source(spark, tables_dir, "responses")), as_of), as_of)
+    return final_flags(recent_flags(ranked_with_counts(read_source(spark, tables_dir, "responses"), as_of), as_of))
 
 
 def publish_review_mart(
@@ -364,7 +368,7 @@ def review_mart_course_skew(spark: SparkSession, tables_dir: str, as_of: dt.date
     keeps usable reviews but no mart rows.
     """
     responses, courses = _read(spark, tables_dir)
-    usable = usable_ranked(responses).groupBy("object_id").agg(F.count(F.lit(1)).alias("usable"))
+    usable = usable_reviews(responses).groupBy("object_id").agg(F.count(F.lit(1)).alias("usable"))
     mart = review_mart_rows(responses, courses, as_of, DEFAULT_LOADED_AT).groupBy(F.col("course_id").alias("object_id")).agg(
         F.count(F.lit(1)).alias("mart_rows")
     )

@@ -33,16 +33,11 @@ def test_review_mart_on_odd_rows(spark, odd):
     assert_same_rows(jobs.review_mart(spark, odd, table="review_mart_odd"), odd, "review_mart")
 
 
-@pytest.mark.parametrize("split_rows", [5, 40])
-def test_split_ranking_equals_single_window(spark, sf001, split_rows):
-    from martforge.sources.readers import read_source
+def test_final_flags_read_reviews_twice(spark, sf001):
+    plan = jobs.review_final_flags(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 2
 
-    ranked = jobs.usable_ranked(read_source(spark, sf001, "responses"), split_rows=split_rows)
-    assert_same_rows(ranked, sf001, "review_usable_ranked")
 
-
-def test_split_ranking_on_odd_rows(spark, odd):
-    from martforge.sources.readers import read_source
-
-    ranked = jobs.usable_ranked(read_source(spark, odd, "responses"), split_rows=10)
-    assert_same_rows(ranked, odd, "review_usable_ranked")
+def test_ranking_on_odd_rows(spark, odd):
+    assert_same_rows(jobs.review_usable_ranked(spark, odd), odd, "review_usable_ranked")
+    assert_same_rows(jobs.review_final_flags(spark, odd), odd, "review_final_flags")

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from martforge.operators import selection
 from martforge.plans.reviews import recent_from, selected_reviews, usable_ranked
 from martforge.sources.schemas import RESPONSES
 
@@ -44,14 +45,23 @@ def test_rows_kept_per_course(spark):
     assert {c: got.get(c, 0) for c, *_ in COURSES} == {c[0]: c[5] for c in COURSES}
 
 
-def test_split_ranking_keeps_rows_kept(spark):
-    from martforge.plans import reviews
-
-    ranked = usable_ranked(_responses(spark), split_rows=50)
-    final = reviews.final_flags(reviews.recent_flags(ranked, AS_OF), AS_OF)
-    kept = final.where("final_include_flag = 1 AND rn_2 <= 500 AND total_meaningful_review >= 10").groupBy("object_id").count()
-    got = {r["object_id"]: r["count"] for r in kept.collect()}
-    assert {c: got.get(c, 0) for c, *_ in COURSES} == {c[0]: c[5] for c in COURSES}
+def test_ranks_run_over_days_and_id_blocks(spark):
+    # Made-up rows: two groups with undated rows in several id blocks, equal times and NULL ids.
+    rows, rid = [], 0
+    for group in (1, 2):
+        for when in [None] * 9 + [dt.datetime(2026, 5, 1 + n % 3, n % 2) for n in range(20)]:
+            rid += 1
+            rows.append((group, when, rid << (selection.ID_BLOCK_BITS - 2), rid % 3 == 0))
+        rows.append((group, None, None, True))
+    df = spark.createDataFrame(rows, "g int, t timestamp_ntz, id long, c boolean")
+    got = {(r["g"], r["id"]): (r["rn"], r["rn_2"], r["n"]) for r in selection.rank_newest(df, "g", "t", "id", F.col("c"), {"n": F.col("c")}).collect()}
+    expected = {}
+    for group in (1, 2):
+        own = [r for r in rows if r[0] == group]
+        own.sort(key=lambda r: (r[1] or dt.datetime.max, -1 if r[2] is None else r[2]), reverse=True)
+        for at, row in enumerate(own):
+            expected[group, row[2]] = (at + 1, sum(r[3] for r in own[: at + 1]) if row[3] else 0, sum(r[3] for r in own))
+    assert got == expected
 
 
 def test_length_and_recency_boundaries(spark):
