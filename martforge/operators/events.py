@@ -49,11 +49,12 @@ def valid_interactions(raw: DataFrame, columns: tuple[str, ...] = (), channels:
 def classify_interactions(raw: DataFrame) -> DataFrame:
     """One row per distinct interaction_id with every column, its copy count and the first failing check.
 
-    ``reason`` is NULL for rows that can enter the marts.
+    ``reason`` is NULL for rows that can enter the marts. If rows of one id differ, the lowest one by
+    user, object and start time counts, NULLs first, whichever other columns are read.
     """
-    cols = [c for c in raw.columns if c != "interaction_id"]
+    cols = [*ID_COLUMNS, *[c for c in raw.columns if c not in ("interaction_id", *ID_COLUMNS)]]
     grouped = raw.groupBy("interaction_id").agg(
-        F.first(F.struct(*cols)).alias("_row"),
+        F.min(F.struct(*cols)).alias("_row"),
         F.count(F.lit(1)).alias("copies"),
     )
     reason = None

@@ -108,11 +108,10 @@ def predict_ngram(model: DataFrame, docs: DataFrame, labels: Sequence[str], key:
     Trigrams never seen in training weigh 0 for every label.
     """
     labels = sorted(labels)
-    per_gram = _grams(docs, key, text).groupBy(key, "gram").agg(F.count(F.lit(1)).alias("_n"))
     has_letter = F.lower(F.col(text)).rlike(f"[{NGRAM_LETTERS}]")
-    priors = docs.where(has_letter).select(key, F.lit(PRIOR).alias("gram"), F.lit(1).cast("bigint").alias("_n"))
-    scored = per_gram.unionByName(priors).join(F.broadcast(model), "gram", "left").groupBy(key).agg(
-        *[F.sum(F.col("_n") * F.coalesce(F.col(l), F.lit(0))).alias(l) for l in labels]
+    priors = docs.where(has_letter).select(key, F.lit(PRIOR).alias("gram"))
+    scored = _grams(docs, key, text).unionByName(priors).join(F.broadcast(model), "gram", "left").groupBy(key).agg(
+        *[F.sum(F.coalesce(F.col(l), F.lit(0))).alias(l) for l in labels]
     )
     best = F.greatest(*[F.col(l) for l in labels])
     choice = None

@@ -25,6 +25,7 @@ from martforge.sources.tables import (
     insert_into,
     new_run_folder,
     replace_partitions,
+    stage,
 )
 
 DEFAULT_AS_OF = dt.date(2026, 12, 1)
@@ -46,33 +47,31 @@ def interaction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interaction_validation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the clean, typed interaction table and a quarantine table from one classification.
+    """Publish the clean, typed interaction table, and the table ``interactions_rejected`` of the others.
 
-    One shuffle classifies every distinct interaction; the classified rows are persisted so the
-    two writes do not repeat it. Returns the clean table as written.
+    The rejected rows need few columns, so reading those again is cheaper than keeping the whole
+    classified log. Returns the clean table as written.
     """
     root = root or new_run_folder(spark, "interaction_validation")
-    classified = classify_interactions(read_interactions(spark, tables_dir)).persist()
-    try:
-        quarantine = classified.where(F.col("reason").isNotNull()).select(
-            "interaction_id", "reason", F.col("copies").cast("bigint"), "loaded_at"
-        )
-        clean = classified.where(F.col("reason").isNull()).select(
-            "interaction_id",
-            "user_id",
-            "object_id",
-            F.lower(F.trim("channel")).alias("channel"),
-            "started_at",
-            "duration_sec",
-            "topic",
-            "loaded_at",
-            week_end("started_at").alias("report_dt"),
-        )
-        quarantine.write.mode("errorifexists").parquet(f"{root}/interaction_quarantine")
-        clean.write.mode("errorifexists").parquet(f"{root}/interactions_clean")
-    finally:
-        classified.unpersist()
-    return spark.read.schema(clean.schema).parquet(f"{root}/interactions_clean")
+    rejected = interaction_quarantine(spark, tables_dir)
+    create_table(
+        spark, "interactions_rejected", rejected.schema, f"{root}/interaction_quarantine",
+        comment="Interactions that cannot enter the marts, with the first failing check",
+    )
+    insert_into(rejected, "interactions_rejected", overwrite=True)
+    classified = classify_interactions(read_interactions(spark, tables_dir))
+    clean = classified.where(F.col("reason").isNull()).select(
+        "interaction_id",
+        "user_id",
+        "object_id",
+        F.lower(F.trim("channel")).alias("channel"),
+        "started_at",
+        "duration_sec",
+        "topic",
+        "loaded_at",
+        week_end("started_at").alias("report_dt"),
+    )
+    return stage(clean, f"{root}/interactions_clean")
 
 
 # ---------------------------------------------------------------------------------------------

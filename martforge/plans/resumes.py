@@ -93,22 +93,28 @@ def classify_fetches(payloads: DataFrame) -> DataFrame:
     return counted.withColumn("status", status)
 
 
-def current_documents(classified: DataFrame) -> DataFrame:
-    """Each resume's current fetch (latest fetched_at, then larger fetch_id) with everything derived from it.
+def current_documents(classified: DataFrame, *columns: str) -> DataFrame:
+    """Each resume's current fetch (latest fetched_at, then larger fetch_id) with ``columns``, or with all.
+
+    Only these columns are shuffled, so jobs that need no texts name the few that they use.
 
     Classifying before choosing keeps every later filter (on status or validity) above this
     aggregate, so the parse and the letter counts are never repeated inside pushed-down filters.
     """
-    cols = [c for c in classified.columns if c != "resume_id"]
+    cols = columns or [c for c in classified.columns if c != "resume_id"]
     latest = classified.groupBy("resume_id").agg(
         F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_c")
     )
     return latest.select("resume_id", "_c.*")
 
 
-def resume_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Current fetch of every resume: parsed, its text (NULL when malformed), letter counts and status."""
-    return current_documents(classify_fetches(read_source(spark, tables_dir, "resume_payloads")))
+    return current_documents(classify_fetches(read_source(spark, tables_dir, "resume_payloads")), *columns)
+
+
+def letter_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return language_profile(resume_documents(spark, tables_dir, "well_formed", "latin", "cyrillic", "letters"))
 
 
 def language_profile(docs: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ def routing(docs: DataFrame) -> DataFrame:
 
 
 def flagged_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return routing(resume_documents(spark, tables_dir)).where(F.col("status") == "flagged").select("resume_id")
+    return routing(resume_documents(spark, tables_dir, "status")).where(F.col("status") == "flagged").select("resume_id")
 
 
 def clean_hits(hits: DataFrame) -> DataFrame:
@@ -152,12 +158,12 @@ def resume_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def resume_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searchable text of each resume with a well-formed current payload."""
-    return resume_documents(spark, tables_dir).where("well_formed").select("resume_id", "text")
+    return resume_documents(spark, tables_dir, "well_formed", "text").where("well_formed").select("resume_id", "text")
 
 
 def resume_experience_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per job of each resume's current, well-formed payload, with employer fields."""
-    docs = resume_documents(spark, tables_dir).where("well_formed")
+    docs = resume_documents(spark, tables_dir, "well_formed", "jobs").where("well_formed")
     jobs = docs.select("resume_id", F.posexplode("jobs").alias("pos", "job"))
     return jobs.select(
         "resume_id", (F.col("pos") + 1).cast("int").alias("job_index"),
@@ -167,25 +173,25 @@ def resume_experience_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_script_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latin and Cyrillic letter counts and shares of each resume's text."""
-    prof = language_profile(resume_documents(spark, tables_dir))
+    prof = letter_profile(spark, tables_dir)
     return prof.select("resume_id", "latin", "cyrillic", "letters", "latin_share", "cyrillic_share")
 
 
 def resume_lang_majority(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Majority-alphabet label of each resume: 'eng', 'rus' or 'unknown' on a tie."""
-    prof = language_profile(resume_documents(spark, tables_dir))
+    prof = letter_profile(spark, tables_dir)
     return prof.select("resume_id", "latin", "cyrillic", F.col("majority_lang").alias("lang"))
 
 
 def resume_lang_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """80%-Latin label of each resume: 'eng', 'rus' or 'unknown' without letters."""
-    prof = language_profile(resume_documents(spark, tables_dir))
+    prof = letter_profile(spark, tables_dir)
     return prof.select("resume_id", "latin", "cyrillic", F.col("threshold_lang").alias("lang"))
 
 
 def lang_rule_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resumes the majority rule and the 80% rule label differently."""
-    prof = language_profile(resume_documents(spark, tables_dir))
+    prof = letter_profile(spark, tables_dir)
     return prof.where(F.col("majority_lang") != F.col("threshold_lang")).select(
         "resume_id", "latin", "cyrillic", "latin_share", "majority_lang", "threshold_lang"
     )
@@ -193,19 +199,19 @@ def lang_rule_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def english_resume_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One English flag per well-formed resume; blank and letterless texts are not English."""
-    prof = language_profile(resume_documents(spark, tables_dir))
+    prof = letter_profile(spark, tables_dir)
     return prof.select("resume_id", (F.col("threshold_lang") == "eng").alias("is_english"))
 
 
 def resume_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route every fetched resume to 'flagged', 'accepted' or 'error'."""
-    return routing(resume_documents(spark, tables_dir))
+    return routing(resume_documents(spark, tables_dir, "status"))
 
 
 def lang_rule_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labeled resumes counted per (80% rule outcome, recruiter label); 'error' for malformed or unfetched."""
     labels = read_source(spark, tables_dir, "resume_labels")
-    prof = language_profile(resume_documents(spark, tables_dir)).select("resume_id", "threshold_lang")
+    prof = letter_profile(spark, tables_dir).select("resume_id", "threshold_lang")
     joined = labels.join(prof, "resume_id", "left")
     return joined.groupBy(F.coalesce("threshold_lang", F.lit("error")).alias("rule_lang"), F.col("lang").alias("label")).agg(
         F.count(F.lit(1)).alias("resumes")
@@ -214,7 +220,7 @@ def lang_rule_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_lang_ngram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trigram naive Bayes language id trained on recruiter labels; flags resumes not predicted Russian."""
-    docs = resume_documents(spark, tables_dir).where("well_formed").select("resume_id", "text")
+    docs = stage(resume_text(spark, tables_dir), new_run_folder(spark, "resume_lang_ngram"))
     labels = read_source(spark, tables_dir, "resume_labels").select("resume_id", F.col("lang").alias("label"))
     model = train_ngram_model(docs.join(labels, "resume_id"), LABELS)
     predicted = predict_ngram(model, docs, LABELS, "resume_id")

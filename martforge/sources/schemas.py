@@ -68,20 +68,6 @@ SEARCH_HITS = _schema(
     "search_status STRING, area_id BIGINT"
 )
 
-# The parts of a fetched resume document the marts read. Keys absent from a document become NULL.
-EMPLOYER = _schema("id STRING, name STRING, url STRING, alternate_url STRING, logo_urls STRING")
-JOB = T.StructType(
-    _schema("start STRING, end STRING, company STRING, company_id STRING, industry STRING").fields
-    + [T.StructField("industries", T.ArrayType(T.StringType()), True)]
-    + _schema("area STRING, company_url STRING").fields
-    + [T.StructField("employer", EMPLOYER, True)]
-    + _schema("position STRING, description STRING").fields
-)
-RESUME_DOCUMENT = T.StructType(
-    _schema("id STRING, last_name STRING, first_name STRING, middle_name STRING, title STRING").fields
-    + [T.StructField("experience", T.ArrayType(JOB), True)]
-)
-
 SOURCE_SCHEMAS = {
     "interactions": INTERACTIONS,
     **PAIR_FEATURES,

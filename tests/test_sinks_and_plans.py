@@ -83,6 +83,14 @@ def test_jobs_have_no_python_evaluation(spark, sf001):
         assert "CartesianProduct" not in plan
 
 
+def test_resume_jobs_shuffle_no_texts_they_do_not_need(spark, sf001):
+    plan = resumes.resume_routing(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert len(grouped) == 1 and "payload" not in grouped[0] and "text" not in grouped[0]
+    scans = _plan(resumes.resume_lang_ngram(spark, sf001))
+    assert "try_parse_json" not in scans and "payload" not in scans
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     df = interactions.completed_week_totals(interactions.read_interactions(spark, sf001), dt.date(2026, 12, 1))
     plan = _plan(df)
