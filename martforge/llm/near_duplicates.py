@@ -170,6 +170,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     with equal sets are taken together before any comparison. Texts without words have no shingles
     and are linked with nothing. Rows with a null doc_id are left out; rows that share a doc_id each
     get a result. At 75 percent a pair agrees in none of the bands with a chance of one in a million.
+
+    A link can be missed where many documents share most of their text but stay below ``percent``: if two
+    linked documents meet only in buckets whose first and last ones are linked with neither, they are
+    never compared.
     """
     folder = new_run_folder(docs.sparkSession, "near-duplicates")
     sketched = stage(sketches(docs), f"{folder}/sketches")
