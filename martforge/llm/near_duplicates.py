@@ -3,9 +3,11 @@
 A document is the set of its five-word shingles. Two permutations give the whole signature: the
 first scatters the shingles over the range of 32-bit numbers, the second, shifted by one place
 more for every coordinate, orders them, and the coordinate is the lowest one. Documents that
-agree in a band of coordinates are candidates. In each band, every document is paired with the
-first and the last one that it agrees with, so candidates never outgrow documents times bands.
-Candidate pairs are compared on their full sets of shingles.
+agree in a band of coordinates are candidates. First, every document is compared with the first and
+the last one that it agrees with in each band, so most groups are found with few comparisons. Where
+documents that agree in a band still lie in different groups, those that share one of their rarest
+shingles, and can be similar enough by size and place of that shingle, are compared as well.
+Comparisons use the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from martforge.sources.tables import new_run_folder, stage
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 50, 5
+COUNT_SLOTS = 1 << 18
 
 _random = np.random.default_rng(2024)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -107,8 +110,8 @@ def sketches(docs: DataFrame) -> DataFrame:
     return kept.mapInPandas(sketch, "doc_id bigint, n_shingles bigint, set_sum bigint, set_mix bigint, bands array<bigint>")
 
 
-def candidate_pairs(representatives: DataFrame, folder: str) -> DataFrame:
-    """Pairs a < b of documents that agree in a band, each with the first or last one of its bucket.
+def shared_buckets(representatives: DataFrame, folder: str) -> DataFrame:
+    """Every document with each band in which it agrees with others: doc_id, band, hash, first, last.
 
     Buckets with more than one document are stored below ``folder`` first: the join then reads both
     sides from exchanges of their own, so adaptive execution can split a bucket that holds a large
@@ -116,7 +119,12 @@ def candidate_pairs(representatives: DataFrame, folder: str) -> DataFrame:
     """
     rows = representatives.select("doc_id", F.posexplode("bands").alias("band", "hash"))
     buckets = rows.groupBy("band", "hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    met = rows.join(stage(buckets, f"{folder}/buckets"), ["band", "hash"]).select("doc_id", F.explode(F.array("first", "last")).alias("other"))
+    return stage(rows.join(stage(buckets, f"{folder}/buckets"), ["band", "hash"]), f"{folder}/members")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs a < b of documents that agree in a band, each with the first or last one of its bucket."""
+    met = members.select("doc_id", F.explode(F.array("first", "last")).alias("other"))
     return met.where("doc_id <> other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
@@ -162,6 +170,120 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, folder: str, percent: int
     return both.where(F.col("common.shared") * 100 >= F.col("common.total") * percent).select("a", "b")
 
 
+def undecided_documents(members: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+    """Documents that agree in a band with one of another component: doc_id, component."""
+    placed = members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", "band", "hash", F.coalesce("component", "doc_id").alias("component")
+    )
+    mixed = placed.groupBy("band", "hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = stage(mixed.select("band", "hash"), f"{folder}/mixed")
+    return placed.join(mixed, ["band", "hash"]).select("doc_id", "component").distinct()
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often shingles occur in the texts, added up over those that share one of ``COUNT_SLOTS`` slots."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNT_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, _slots(shingles(text)), 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "n": total[used]})
+
+    found = texts.select("text").mapInPandas(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _prefix(own: int, other: int, percent: int) -> int:
+    """How many of its rarest shingles a set must show to meet every similar set of size ``other``."""
+    return min(own, own - -(-percent * (own + other) // (100 + percent)) + 1)
+
+
+def _size_class(size: int) -> tuple[int, int]:
+    """Number of the class of similar sizes that ``size`` is in, and the first size of the next class."""
+    shift = max(0, size.bit_length() - 4)
+    return 8 * shift + (size >> shift), ((size >> shift) + 1) << shift
+
+
+def meeting_keys(size: int, percent: int) -> list[tuple[bool, int, int]]:
+    """Where a set meets similar ones: whether as the smaller one, size class of the smaller one, number of shingles.
+
+    A set looks for larger ones in its own class, and for smaller ones in every class that can hold a similar one.
+    """
+    out = [(True, _size_class(size)[0], _prefix(size, size, percent))]
+    other = max(1, -(-percent * size // 100))
+    while other <= size:
+        number, following = _size_class(other)
+        out.append((False, number, _prefix(size, other, percent)))
+        other = following
+    return out
+
+
+def rarest_shingles(texts: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """The keys under which texts (doc_id, component, text) meet similar ones.
+
+    One row per key: doc_id, component, key, smaller, size and rest, the number of shingles that are not rarer.
+    """
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                keys, heads = [], []
+                for doc_id, component, text in batch.iloc[at : at + 200][["doc_id", "component", "text"]].itertuples(index=False):
+                    own = shingles(text)
+                    own = own[np.argsort(counts[_slots(own)], kind="stable")]
+                    for smaller, number, n in meeting_keys(len(own), percent) if len(own) else []:
+                        keys.append(_mix(own[:n] + np.uint64(number) * _PLACE).view(np.int64))
+                        heads.append((doc_id, component, smaller, len(own), n))
+                if keys:
+                    head = pd.DataFrame(heads, columns=["doc_id", "component", "smaller", "size", "n"])
+                    rows = head.loc[head.index.repeat(head["n"])]
+                    places = np.concatenate([np.arange(n) for n in head["n"]])
+                    yield rows.drop(columns="n").assign(key=np.concatenate(keys), rest=rows["size"].to_numpy() - places)
+
+    return texts.mapInPandas(place, "doc_id bigint, component bigint, key bigint, smaller boolean, size bigint, rest bigint")
+
+
+def pairs_between_components(texts: DataFrame, folder: str, percent: int) -> DataFrame:
+    """Pairs a < b of texts (doc_id, component, text) of different components, with all that are similar.
+
+    Sets that share ``percent`` percent of their union share one of their rarest shingles, and no fewer
+    than the needed number follow it in both. A component that holds most of the texts of a key
+    isn't compared with itself.
+    """
+    rows = stage(rarest_shingles(texts, shingle_counts(texts), percent), f"{folder}/rarest")
+    sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.bool_or("smaller").alias("smaller"))
+    mixed = sizes.groupBy("key").agg(F.max_by("component", "n").alias("home"), F.count(F.lit(1)).alias("n"), F.bool_or("smaller").alias("met"))
+    mixed = stage(mixed.where("n > 1 and met").select("key", "home"), f"{folder}/keys")
+    met = stage(rows.join(mixed, "key").withColumn("away", F.col("component") != F.col("home")).drop("home"), f"{folder}/met")
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "size", "rest")]
+    smaller = met.where("smaller").select("key", "away", *side("a"))
+    partners = F.when(F.col("away"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    larger = met.where("not smaller").select("key", F.explode(partners).alias("away"), *side("b"))
+    enough = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    both = smaller.join(larger, ["key", "away"]).where((F.col("component_a") != F.col("component_b")) & enough)
+    return both.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).where("a < b").distinct()
+
+
+def joined_components(members: DataFrame, components: DataFrame, docs: DataFrame, folder: str, percent: int) -> DataFrame:
+    """Components (id) that links between documents of a common bucket join to lower ones (component)."""
+    undecided = stage(undecided_documents(members, components, folder), f"{folder}/undecided")
+    texts = probable_rows(docs.select(F.col("doc_id").cast("bigint"), "text"), undecided).join(undecided, "doc_id")
+    texts = stage(texts, f"{folder}/undecided-texts")
+    pairs = stage(pairs_between_components(texts, folder, percent), f"{folder}/pairs")
+    links = confirmed_links(pairs, texts, folder, percent)
+    side = lambda name: undecided.select(F.col("doc_id").alias(name), F.col("component").alias(f"component_{name}"))
+    links = links.join(side("a"), "a").join(side("b"), "b")
+    return connected_components(links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -169,11 +291,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     ``component_id`` is the smallest doc_id that links lead to; that document is kept. Documents
     with equal sets are taken together before any comparison. Texts without words have no shingles
     and are linked with nothing. Rows with a null doc_id are left out; rows that share a doc_id each
-    get a result. At 75 percent a pair agrees in none of the bands with a chance of one in a million.
-
-    A link can be missed where many documents share most of their text but stay below ``percent``: if two
-    linked documents meet only in buckets whose first and last ones are linked with neither, they are
-    never compared.
+    get a result. At 75 percent a pair agrees in none of the bands with a chance of one in a million;
+    all linked documents that agree in one get the same component.
     """
     folder = new_run_folder(docs.sparkSession, "near-duplicates")
     sketched = stage(sketches(docs), f"{folder}/sketches")
@@ -181,9 +300,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     filled = sketched.where("n_shingles > 0")
     classes = stage(filled.groupBy(*same_set).agg(F.min("doc_id").alias("representative")), f"{folder}/classes")
     representatives = sketched.join(classes.withColumnRenamed("representative", "doc_id"), ["doc_id", *same_set], "left_semi")
-    pairs = stage(candidate_pairs(representatives, folder), f"{folder}/pairs")
-    components = connected_components(confirmed_links(pairs, docs, folder, percent)).withColumnRenamed("id", "representative")
-    lowest = classes.join(components, "representative", "left").select(*same_set, F.coalesce("component", "representative").alias("component"))
+    members = shared_buckets(representatives, folder)
+    pairs = stage(candidate_pairs(members), f"{folder}/pairs")
+    components = connected_components(confirmed_links(pairs, docs, folder, percent))
+    joined = joined_components(members, components, docs, f"{folder}/between", percent)
+    found = classes.join(components.withColumnRenamed("id", "representative"), "representative", "left")
+    found = found.select(*same_set, F.coalesce("component", "representative").alias("id"))
+    lowest = found.join(joined, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketched.drop("bands").join(stage(lowest, f"{folder}/lowest"), same_set, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
