@@ -13,7 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns a and b. In turn, every id's larger and then its smaller neighbours are
     linked to its smallest one, until nothing changes; the number of turns grows with the logarithm
-    of the longest path. Each turn is stored in the shared folder. Ids without links are absent.
+    of the longest path. Each turn is stored in the shared folder, and so are the smallest neighbours
+    before they are joined: Spark can then split the links of an id that has a large share of them.
+    Ids without links are absent.
     """
     folder = new_run_folder(links.sparkSession, "components")
     pair = F.struct(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -22,9 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         turn += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        smallest = stage(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), f"{folder}/{turn}-smallest")
         larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = stage(larger, f"{folder}/{turn}-larger")
+        lowest = stage(larger.groupBy("a").agg(F.min("b").alias("m")), f"{folder}/{turn}-lowest")
         smaller = larger.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("p"))
         edges = stage(smaller.select("p.*").where("a <> b").distinct(), f"{folder}/{turn}")
         row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import decontamination, dialogues, near_duplicates, neighbours, packing, quality, secret_scan, token_counts, token_files, web_archive
+from martforge.llm import decontamination, dialogues, near_duplicates, neighbours, packing, quality, secret_scan, token_alignment, token_counts, token_files, web_archive
 from martforge.llm.tokenizer import tokenizer_file
 from martforge.sources.tables import new_run_folder
 
@@ -104,3 +104,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     web_archive.write_archives(pages, folder)
     history = web_archive.capture_histories(web_archive.index_archives(spark, folder))
     return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual each match is in the corpus.
+
+    Every token covers at least one byte, so two tokens are linked at the end of each group.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    found = token_alignment.align_vocabularies(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

@@ -129,7 +129,7 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _byte_ranks(model: dict) -> dict[bytes, int] | None:
+def byte_ranks(model: dict) -> dict[bytes, int] | None:
     """Ids by byte string, if they also give the order of all merges; else None."""
     vocab, options = model["model"]["vocab"], model["pre_tokenizer"] or {}
     merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]
@@ -144,7 +144,10 @@ def _byte_ranks(model: dict) -> dict[bytes, int] | None:
 
 
 class ByteLevelEncoder:
-    """Encodes whole texts as ``TextEncoder`` does, for a byte-level vocabulary, without any cache."""
+    """Encodes whole texts as ``TextEncoder`` does, for a byte-level vocabulary, without any cache.
+
+    Strings of tokens that ``special`` leaves out are ordinary text.
+    """
 
     # The split pattern backtracks over white space, for which the library's memory is limited.
     _long_space = re.compile(r"\s{10000}")
@@ -155,6 +158,7 @@ class ByteLevelEncoder:
 
         self._encoding = tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = not special
 
     def _ids(self, text: str) -> bytes:
         if self._long_space.search(text):
@@ -172,7 +176,7 @@ def text_encoder(path: str) -> TextEncoder | ByteLevelEncoder:
     """The worker's encoder for a vocabulary file, kept between batches and tasks."""
     with open(path, encoding="utf-8") as f:
         model = json.load(f)
-    ranks = _byte_ranks(model)
+    ranks = byte_ranks(model)
     if ranks is None:
         return TextEncoder(path)
     return ByteLevelEncoder(path, ranks, {t["content"]: t["id"] for t in model["added_tokens"]})
