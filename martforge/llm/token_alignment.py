@@ -4,9 +4,10 @@ Every text is encoded by a byte-level vocabulary (A) and a piece vocabulary (B).
 at the same byte, the text is cut into groups, and the two tokens that end there are linked. How often
 two ids are linked in the whole corpus tells which id of one vocabulary stands for which of the other.
 
-Inside a task all work is done on Arrow tables. Texts are handled in chunks of bounded size: the links of
-a chunk are counted there, Spark adds up the counts of all chunks, and each chunk gets back those of its own
-pairs.
+Inside a task all work is done on Arrow arrays and tables, for chunks of texts of bounded size. Both
+vocabularies begin a token at every single space between words, so each different word of a chunk is encoded
+and matched once. The links of a chunk are counted there, Spark adds up the counts of all chunks, and each
+chunk gets back those of its own pairs.
 """
 
 from __future__ import annotations
@@ -25,22 +26,44 @@ from pyspark.sql import functions as F
 from martforge.llm.tokenizer import ByteLevelEncoder, byte_ranks
 from martforge.sources.tables import new_run_folder, stage
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
+WORDS_AT_ONCE = 200
+_SPACE = r"[\s\v\x1c-\x1f\x{85}\p{Z}]"
+# Texts whose words can't be taken one by one: white space at an end or next to a space, or the mark for spaces.
+_WHOLE = f"^{_SPACE}| {_SPACE}|{_SPACE} |{_SPACE}$|▁"
 
 
-class _Vocabulary:
-    """Ids of texts and the bytes of every id. ``kind`` is the smallest integer type that holds all ids."""
+class Vocabulary:
+    """The bytes of every id, and the ids of a text with a space before it."""
 
     def __init__(self, spellings: list[bytes], encode):
         self.spellings = pa.array(spellings, pa.large_binary())
-        self.sizes = pc.binary_length(self.spellings)
-        self.kind = np.min_scalar_type(len(spellings) - 1)
+        self.sizes = pc.binary_length(self.spellings).to_numpy()
         self.encode = encode
 
+    def lists(self, words: list[str], word_ends: np.ndarray, texts: list[str]) -> pa.LargeListArray:
+        """Ids of words without white space at their ends, encoded together, and then of whole texts.
+
+        ``word_ends`` says at which byte each word ends, if all follow each other after a space. A text has
+        no ids if they don't spell it as it is.
+        """
+        parts = [" ".join(words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+        ids = [np.concatenate([np.empty(0, np.int64), *map(self.encode, parts)])]
+        token_ends = np.cumsum(self.sizes[ids[0]])
+        if words and token_ends[-1] != word_ends[-1]:
+            raise ValueError("the vocabulary doesn't spell texts as they are")
+        for text in texts:
+            own = self.encode(text) if text else np.empty(0, np.int64)
+            spelled = b"".join(self.spellings.take(pa.array(own)).to_pylist()) == f" {text}".encode()
+            ids.append(own if spelled else own[:0])
+        ends = np.searchsorted(token_ends, word_ends) + 1
+        offsets = np.concatenate([[0], ends, len(ids[0]) + np.cumsum([len(i) for i in ids[1:]], dtype=np.int64)])
+        return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+
 
 @lru_cache(maxsize=2)
-def byte_vocabulary(path: str) -> _Vocabulary:
-    """A byte-level vocabulary (.json); texts get a leading space, and strings of special tokens are plain text."""
+def byte_vocabulary(path: str) -> Vocabulary:
+    """A byte-level vocabulary (.json); strings of special tokens are plain text."""
     with open(path, encoding="utf-8") as f:
         model = json.load(f)
     ranks = byte_ranks(model)
@@ -50,131 +73,112 @@ def byte_vocabulary(path: str) -> _Vocabulary:
     for token, number in ranks.items():
         spellings[number] = token
     encoder = ByteLevelEncoder(path, ranks, {})
-    return _Vocabulary(spellings, lambda texts: [np.frombuffer(ids, "<u4") for ids in encoder.encode_all([f" {t}" for t in texts])])
+    return Vocabulary(spellings, lambda text: np.frombuffer(encoder.encode_all([f" {text}"])[0], "<u4").astype(np.int64))
 
 
 @lru_cache(maxsize=2)
-def piece_vocabulary(path: str) -> _Vocabulary:
+def piece_vocabulary(path: str) -> Vocabulary:
     """A piece vocabulary (.model), which puts a space before the text itself."""
     import sentencepiece
 
     pieces = sentencepiece.SentencePieceProcessor(model_file=path)
     names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
+    if any("▁" in n.lstrip("▁") for n in names):
+        raise ValueError(f"{path} has pieces of more than one word")
     spellings = [bytes([int(n[3:5], 16)]) if pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-    return _Vocabulary(spellings, lambda texts: pieces.encode(texts, num_threads=1))
-
-
-def _joined(ids: pa.LargeListArray, words: pa.Array, kind: pa.DataType) -> pa.Array:
-    """The words that each list of ids names, joined."""
-    spelled = words.take(ids.values)
-    ends = np.frombuffer(spelled.buffers()[1], np.int64, len(spelled) + 1)
-    offsets = ends[ids.offsets.to_numpy()]
-    return pa.Array.from_buffers(kind, len(ids), [None, pa.py_buffer(offsets), spelled.buffers()[2]])
-
-
-def _lists(ids: list, kind: np.dtype) -> pa.LargeListArray:
-    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64)
-    values = np.concatenate([np.empty(0, dtype=kind), *(np.asarray(i, dtype=kind) for i in ids)])
-    return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(values))
-
-
-def _unpacked(column: pa.ChunkedArray, kind: np.dtype) -> pa.LargeListArray:
-    """Lists of ids from binary values."""
-    return _lists([np.frombuffer(ids, kind) for ids in column.to_pylist()], kind)
+    return Vocabulary(spellings, lambda text: np.array(pieces.encode(text), dtype=np.int64))
 
 
-def _text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about ``CHUNK_BYTES`` of text, or one text."""
-    for batch in batches:
-        before = np.cumsum([0, *(len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column("text"))])
-        at = 0
-        while at < len(batch):
-            end = max(at + 1, int(np.searchsorted(before, before[at] + CHUNK_BYTES, side="right")) - 1)
-            yield batch.slice(at, end - at)
-            at = end
+class Chunk:
+    """Texts as lists of units: their words, or the whole text where words can't be taken one by one.
 
-
-def encoded_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """Per row of docs (doc_id, text): chunk, doc_id and the ids of both vocabularies, packed as binary.
-
-    Texts that are null or empty, or that one vocabulary doesn't spell as they are, have no ids.
+    ``units`` lists the numbers of each text's units; ``a`` and ``b`` have the ids of each different unit.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = byte_vocabulary(path_a), piece_vocabulary(path_b)
-        first = TaskContext.get().partitionId() << 32
-        for number, own in enumerate(_text_chunks(batches)):
-            texts = [t or "" for t in own.column("text").to_pylist()]
-            wanted = pa.array([f" {t}".encode() for t in texts], pa.large_binary())
-            lists = [v.encode(texts) for v in vocabularies]
-            spelled = [_joined(_lists(ids, v.kind), v.spellings, pa.large_binary()) for ids, v in zip(lists, vocabularies)]
-            usable = [bool(t) and a and b for t, a, b in zip(texts, *(pc.equal(s, wanted).to_pylist() for s in spelled))]
-            packed = [
-                pa.array([np.asarray(i, dtype=v.kind).tobytes() if ok else b"" for i, ok in zip(ids, usable)], pa.binary())
-                for ids, v in zip(lists, vocabularies)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(own), first + number)), own.column("doc_id"), *packed], names=["chunk", "doc_id", "a", "b"]
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"chunk bigint, doc_id {kind}, a binary, b binary")
-
-
-def _token_ends(ids: pa.LargeListArray, sizes: pa.Array, name: str) -> pa.Table:
-    """Every token with its text, the byte at which it ends there, its id and its place among all tokens."""
-    text = pc.list_parent_indices(ids)
-    total = np.concatenate([[0], pc.cumulative_sum(sizes.take(ids.values).cast(pa.int64())).to_numpy()])
-    before = pa.array(total[ids.offsets.to_numpy()])
-    end = pc.subtract(pa.array(total[1:]), before.take(text))
-    return pa.table({"text": text, "end": end, name: ids.values, f"place_{name}": pa.array(np.arange(len(total) - 1))})
-
-
-def links(a: pa.LargeListArray, b: pa.LargeListArray, sizes_a: pa.Array, sizes_b: pa.Array) -> pa.Table:
-    """Tokens of both lists that end at the same byte of the same text: text, end, a, b, place_a and place_b."""
-    return _token_ends(a, sizes_a, "a").join(_token_ends(b, sizes_b, "b"), ["text", "end"], join_type="inner", use_threads=False)
-
-
-@lru_cache(maxsize=2)
-def _id_words(count: int, separators: str) -> pa.Array:
-    return pa.array([f"{number}{s}" for number in range(count) for s in separators.split(" ")], pa.large_string())
-
-
-def group_texts(a: pa.LargeListArray, b: pa.LargeListArray, linked: pa.Table, count_a: int, count_b: int) -> pa.Array:
-    """Each text's groups in order, as ``a1,a2|b1;a3|b2,b3``: ids of both vocabularies in decimal digits."""
-    offsets_a, offsets_b = a.offsets.to_numpy(), b.offsets.to_numpy()
-    closes_a, closes_b = np.zeros(offsets_a[-1], dtype=np.int64), np.zeros(offsets_b[-1], dtype=np.int64)
-    closes_a[linked["place_a"].to_numpy()] = 1
-    closes_b[linked["place_b"].to_numpy()] = 1
-    ends_a, ends_b = np.flatnonzero(closes_a) + 1, np.flatnonzero(closes_b) + 1
-    # A group's A tokens come before its B tokens, and after those of all groups before it.
-    place_a = np.arange(len(closes_a)) + np.concatenate([[0], ends_b])[np.cumsum(closes_a) - closes_a]
-    place_b = np.arange(len(closes_b)) + ends_a[np.cumsum(closes_b) - closes_b]
-    last = np.zeros(len(closes_b), dtype=np.int64)
-    last[offsets_b[1:][np.diff(offsets_b) > 0] - 1] = 1
-    words = pa.concat_arrays([_id_words(count_a, ", |"), _id_words(count_b, ", ; ")])
-    chosen = np.empty(len(closes_a) + len(closes_b), dtype=np.int64)
-    chosen[place_a] = 2 * a.values.to_numpy().astype(np.int64) + closes_a
-    chosen[place_b] = 2 * count_a + 3 * b.values.to_numpy().astype(np.int64) + closes_b + last
-    both = pa.LargeListArray.from_arrays(pa.array(offsets_a + offsets_b), pa.array(chosen))
-    return _joined(both, words, pa.large_string())
-
-
-def pair_counts(encoded: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """How often each chunk links two ids: chunk, a, b, n. A pair can have several rows."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        va, vb = byte_vocabulary(path_a), piece_vocabulary(path_b)
+    def __init__(self, texts: pa.Array, a: Vocabulary, b: Vocabulary):
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.or_(pc.match_substring_regex(texts, _WHOLE), pc.equal(texts, ""))
+        words = pc.split_pattern(texts.filter(pc.invert(whole)), " ")
+        coded = words.flatten().dictionary_encode()
+        sizes = np.ones(len(texts), dtype=np.int64)
+        by_words = ~whole.to_numpy(zero_copy_only=False)
+        sizes[by_words] = pc.list_value_length(words).to_numpy()
+        numbers = np.empty(sizes.sum(), dtype=np.int64)
+        is_word = np.repeat(by_words, sizes)
+        numbers[is_word] = coded.indices.to_numpy()
+        numbers[~is_word] = len(coded.dictionary) + np.arange(len(texts) - by_words.sum())
+        self.units = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])), pa.array(numbers))
+        word_ends = np.cumsum(pc.binary_length(coded.dictionary).to_numpy() + 1)
+        distinct = coded.dictionary.to_pylist(), word_ends, texts.filter(whole).to_pylist()
+        self.a, self.b = a.lists(*distinct), b.lists(*distinct)
+        self._drop_unspelled()
+        ends = [self._token_ends(ids, v.sizes, name) for ids, v, name in ((self.a, a, "a"), (self.b, b, "b"))]
+        #: Tokens that end at the same byte of the same unit: unit, end, a, b, place_a and place_b.
+        self.links = ends[0].join(ends[1], ["unit", "end"], join_type="inner", use_threads=False)
+
+    def _drop_unspelled(self) -> None:
+        """A unit that only one of the vocabularies spells has no ids in either."""
+        length = lambda ids: pc.list_value_length(ids).to_numpy()
+        usable = (length(self.a) > 0) & (length(self.b) > 0)
+        if not usable.all():
+            empty = pa.scalar([], self.a.type)
+            self.a, self.b = (pc.if_else(pa.array(usable), ids, empty) for ids in (self.a, self.b))
+
+    @staticmethod
+    def _token_ends(ids: pa.LargeListArray, sizes: np.ndarray, name: str) -> pa.Table:
+        """Every token with its unit, the byte at which it ends there, its id and its place among all tokens."""
+        unit, flat = pc.list_parent_indices(ids), ids.flatten()
+        total = pc.cumulative_sum(pa.array(sizes).take(flat))
+        before = np.concatenate([[0], total.to_numpy()])[np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())[:-1]])] if len(ids) else []
+        end = pc.subtract(total, pa.array(before, pa.int64()).take(unit))
+        return pa.table({"unit": unit, "end": end, name: flat, f"place_{name}": pa.array(np.arange(len(flat)))})
+
+    def per_text(self, values: np.ndarray) -> pa.Array:
+        """Sums of the values of each text's units."""
+        total = np.concatenate([[0], np.cumsum(values[self.units.values.to_numpy()])])[self.units.offsets.to_numpy()]
+        return pa.array(np.diff(total).astype(np.int64))
+
+    def per_unit(self, unit: pa.ChunkedArray, values: pa.ChunkedArray | None = None) -> np.ndarray:
+        """Sums of the values, or the number, of each unit's links."""
+        out = np.zeros(len(self.a), dtype=np.int64)
+        np.add.at(out, unit.to_numpy(), 1 if values is None else values.to_numpy())
+        return out
+
+    def pair_counts(self) -> pa.Table:
+        """How often two ids are linked: a, b and n."""
+        times = np.bincount(self.units.values.to_numpy(), minlength=len(self.a))
+        counted = self.links.select(["a", "b"]).append_column("n", pa.array(times[self.links["unit"].to_numpy()]))
+        return counted.group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["a", "b", "n"])
+
+    def groups(self) -> pa.Array:
+        """Each text's groups in order, as ``a1,a2|b1;a3|b2,b3``: ids of both vocabularies in decimal digits."""
+        joined = lambda offsets, words, mark: pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words), mark)
+        own = self.links.sort_by([("unit", "ascending"), ("end", "ascending")])
+        sides = [
+            joined(np.concatenate([[0], own[place].to_numpy() + 1]), ids.flatten().cast(pa.string()), ",")
+            for ids, place in ((self.a, "place_a"), (self.b, "place_b"))
+        ]
+        in_unit = np.concatenate([[0], np.cumsum(self.per_unit(own["unit"]))])
+        of_unit = joined(in_unit, pc.binary_join_element_wise(*sides, "|"), ";")
+        return joined(self.units.offsets.to_numpy(), of_unit.take(self.units.values), ";")
+
+
+def in_chunks(docs: DataFrame) -> DataFrame:
+    """The doc_id and text of all rows, with the number of a ``chunk`` of about ``CHUNK_BYTES`` of text, or one text."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            chunks = batch.column("chunk").to_numpy()
-            for own in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(chunks)) + 1) if len(batch) else []:
-                part = batch.slice(int(own[0]), len(own))
-                linked = links(_unpacked(part.column("a"), va.kind), _unpacked(part.column("b"), vb.kind), va.sizes, vb.sizes)
-                found = linked.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-                columns = [pa.array(np.full(len(found), chunks[own[0]])), *(found[c].combine_chunks().cast(pa.int32()) for c in "ab"), found["count_all"].combine_chunks()]
-                yield pa.RecordBatch.from_arrays(columns, names=["chunk", "a", "b", "n"])
+            numbers = []
+            for size in pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist():
+                if held and held + size > CHUNK_BYTES:
+                    chunk, held = chunk + 1, 0
+                numbers.append(chunk)
+                held += size
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *batch.columns], names=["chunk", "doc_id", "text"])
 
-    return encoded.select("chunk", "a", "b").mapInArrow(count, "chunk bigint, a int, b int, n bigint")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(number, f"chunk bigint, doc_id {kind}, text string")
 
 
 def align_vocabularies(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -188,35 +192,40 @@ def align_vocabularies(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     and count each time; other columns are ignored.
     """
     folder = new_run_folder(docs.sparkSession, "token-alignment")
-    encoded = stage(encoded_texts(docs, path_a, path_b), f"{folder}/encoded")
-    pairs = stage(pair_counts(encoded, path_a, path_b), f"{folder}/pairs")
+    # The numbers of chunks depend on how rows are dealt to tasks, so they are stored.
+    chunks = stage(in_chunks(docs), f"{folder}/chunks")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in pc.unique(batch.column("chunk")).to_pylist():
+                own = batch.filter(pc.equal(batch.column("chunk"), chunk))
+                found = Chunk(own.column("text"), byte_vocabulary(path_a), piece_vocabulary(path_b)).pair_counts()
+                found = found.add_column(0, "chunk", pa.array(np.full(len(found), chunk)))
+                yield from found.cast(pa.schema([("chunk", pa.int64()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])).to_batches()
+
+    pairs = stage(chunks.select("chunk", "text").mapInArrow(count, "chunk bigint, a int, b int, n bigint"), f"{folder}/pairs")
     totals = stage(pairs.groupBy("a", "b").agg(F.sum("n").alias("total")), f"{folder}/totals")
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
     known = stage(totals.join(highest, "b").select("a", "b", "total", (F.col("total") == F.col("highest")).cast("int").alias("best")), f"{folder}/known")
 
     def measure(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        va, vb = byte_vocabulary(path_a), piece_vocabulary(path_b)
-        a, b = _unpacked(texts["a"], va.kind), _unpacked(texts["b"], vb.kind)
-        linked = links(a, b, va.sizes, vb.sizes)
-        known = counts.group_by(["a", "b"], use_threads=False).aggregate([("total", "max"), ("best", "max")])
-        ids = pa.table({"text": linked["text"], "a": linked["a"].cast(pa.int32()), "b": linked["b"].cast(pa.int32())})
-        valued = ids.join(known, ["a", "b"], join_type="inner", use_threads=False)
-        text = valued["text"].to_numpy()
-        add_up = lambda values: np.bincount(text, values, minlength=len(texts)).astype(np.int64)
-        total = np.zeros(len(texts), dtype=np.int64)
-        np.add.at(total, text, valued["total_max"].to_numpy())
+        chunk = Chunk(texts["text"].combine_chunks(), byte_vocabulary(path_a), piece_vocabulary(path_b))
+        # A chunk that was counted in parts asks for some pairs more than once.
+        wanted = counts.group_by(["a", "b"], use_threads=False).aggregate([("total", "max"), ("best", "max")])
+        wanted = wanted.set_column(0, "a", wanted["a"].cast(pa.int64())).set_column(1, "b", wanted["b"].cast(pa.int64()))
+        valued = chunk.links.select(["unit", "a", "b"]).join(wanted, ["a", "b"], join_type="inner", use_threads=False)
         return pa.table({
             "doc_id": texts["doc_id"],
-            "n_a": pc.list_value_length(a),
-            "n_b": pc.list_value_length(b),
-            "n_links": add_up(None),
-            "n_best": add_up(valued["best_max"].to_numpy()),
-            "count_sum": total,
-            "groups": group_texts(a, b, linked, len(va.spellings), len(vb.spellings)).cast(pa.string()),
+            "n_a": chunk.per_text(pc.list_value_length(chunk.a).to_numpy()),
+            "n_b": chunk.per_text(pc.list_value_length(chunk.b).to_numpy()),
+            "n_links": chunk.per_text(chunk.per_unit(valued["unit"])),
+            "n_best": chunk.per_text(chunk.per_unit(valued["unit"], valued["best_max"])),
+            "count_sum": chunk.per_text(chunk.per_unit(valued["unit"], valued["total_max"])),
+            "groups": chunk.groups(),
         })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     asked = pairs.select("chunk", "a", "b").join(known, ["a", "b"]).select("chunk", "a", "b", "total", "best")
-    return encoded.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
+    return chunks.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
         measure, f"doc_id {kind}, n_a bigint, n_b bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
     )
