@@ -112,13 +112,14 @@ def _read_block(content: bytes, at: int) -> tuple[list, np.ndarray, np.ndarray]:
     return [None if m else d for d, m in zip(doc_ids.tolist(), missing)], sizes, ids.astype("<u4")
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, block_ids: int = 1 << 18) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, block_ids: int = 1 << 18, shard_blocks: int = 512) -> None:
     """Encode every whole text and write the ids to shards in a new folder, by ascending ``doc_id``.
 
     Each document ends with ``end_id``; a null or empty text has only that id. Rows that share a
     ``doc_id`` are all written, side by side, and null ids come first. Shards follow each other in
     the order of their names. A block holds whole documents and at least ``block_ids`` ids, the
-    last one of a shard excepted.
+    last one of a task excepted. A shard has at most ``shard_blocks`` blocks (about 300 MB), since it is
+    read back whole.
     """
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,6 +135,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             doc_ids, ids, held = [], [], 0
             return pd.DataFrame({"data": [data]})
 
+        def footer() -> pd.DataFrame:
+            nonlocal offsets, size, total
+            tail = np.array(offsets, dtype="<u8").tobytes() + struct.pack("<I", len(offsets)) + struct.pack(">Q", total) + _FOOTER
+            offsets, size, total = [], 0, 0
+            return pd.DataFrame({"data": [tail]})
+
         for batch in batches:
             for at in range(0, len(batch), 2_000):
                 own = batch.iloc[at : at + 2_000]
@@ -143,15 +150,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                     held += len(encoded) // ID_BYTES
                     if held >= block_ids:
                         yield flush()
+                        if len(offsets) == shard_blocks:
+                            yield footer()
         if ids:
             yield flush()
         if offsets:
-            tail = np.array(offsets, dtype="<u8").tobytes() + struct.pack("<I", len(offsets)) + struct.pack(">Q", total) + _FOOTER
-            yield pd.DataFrame({"data": [tail]})
+            yield footer()
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    # The text writer puts a string's bytes down as they are and a newline after each row.
-    ordered.mapInPandas(blocks, "data binary").select(F.col("data").cast("string")).write.text(folder)
+    # The text writer puts a string's bytes down as they are and a newline after each row. It starts a new
+    # file after the footer of a full shard.
+    rows = ordered.mapInPandas(blocks, "data binary").select(F.col("data").cast("string"))
+    rows.write.option("maxRecordsPerFile", shard_blocks + 1).text(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Token ids of whole texts.
 
-Byte-level vocabularies are encoded from their ranks, straight into arrays. Others go through the
-tokenizers library, with a bounded cache of word ids per Python worker.
+Byte-level vocabularies are encoded from their ranks, straight into arrays, and so are the words of a
+vocabulary with marked word ends. Everything else goes through the tokenizers library.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ ID_BYTES = 4
 # break stands inside it or ends the text: such texts are encoded in one piece.
 _IRREGULAR_SPACE = re.compile(r"\s[ \n](?:\s|\Z)")
 _CUT = "\x00"
-# A word with ASCII punctuation after it; both kinds of tokenizer split between the two.
-_PUNCTUATED = re.compile(r"(.?[^\W\d_]+)([!-&(-/:-@\[-`{-~]{1,8})", re.DOTALL)
 
 
 def tokenizer_file(name: str) -> str:
@@ -42,79 +42,21 @@ def split_pieces(text: str, special: tuple[str, ...]) -> list[str]:
     return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split(_CUT)
 
 
-def special_strings(path: str) -> tuple[str, ...]:
-    with open(path, encoding="utf-8") as f:
-        return tuple(t["content"] for t in json.load(f).get("added_tokens", []))
-
-
 class TextEncoder:
-    """Encodes whole texts exactly as the tokenizers library does, without added special tokens.
-
-    The ids of pieces are cached in two halves: when the newer one is full it becomes the older
-    one, so memory is bounded and frequent pieces stay.
-    """
-
-    max_entries = 400_000
-    max_piece_chars = 64
-    _mark = " !"
+    """Encodes whole texts with the tokenizers library, without added special tokens."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self._special = special_strings(path)
         self._tokenizer = Tokenizer.from_file(path)
-        marks = self._tokenizer.encode(f" a{self._mark} a", add_special_tokens=False).ids
-        self._mark_id = marks[1] if len(marks) == 3 else None
-        self._tails: dict[str, bytes] = {}
-        self._newer: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of new pieces. Most are encoded together, with a mark between them."""
-        together = [p for p in pieces if self._mark_id is not None and p[:1] in (" ", "\n") and "!" not in p and len(p) <= self.max_piece_chars]
-        alone = list(set(pieces).difference(together))
-        out = dict(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
-        for at in range(0, len(together), 1_000):
-            own = together[at : at + 1_000]
-            ids = self._ids([self._mark.join(own) + self._mark])[0]
-            ends = np.flatnonzero(ids == self._mark_id)
-            data, ends = ids.tobytes(), (ends * ID_BYTES).tolist()
-            out.update(zip(own, (data[a:b] for a, b in zip([0, *(e + ID_BYTES for e in ends)], ends, strict=False))))
-        return out
-
-    def _tail(self, tail: str) -> bytes:
-        """Ids of punctuation that follows a letter."""
-        if tail not in self._tails:
-            letter, both = self._ids(["a", f"a{tail}"])
-            if len(self._tails) >= self.max_entries:
-                self._tails.clear()
-            self._tails[tail] = both[len(letter) :].tobytes()
-        return self._tails[tail]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_all(self, texts: list[str | None], end_id: int | None = None) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none but the end id."""
-        split = [split_pieces(t, self._special) if t else [] for t in texts]
-        if len(self._newer) > self.max_entries:
-            self._newer, self._older = {}, self._newer
-        known, older = self._newer, self._older
-        distinct = set().union(*split)
-        punctuated = {p: m.groups() for p in distinct - known.keys() if (m := _PUNCTUATED.fullmatch(p))}
-        distinct.difference_update(punctuated)
-        distinct.update(word for word, _ in punctuated.values())
-        missing = distinct - known.keys()
-        found = {p: older[p] for p in missing if p in older}
-        known.update(found)
-        fresh = self._learn([p for p in missing if p not in found])
-        known.update(fresh)
-        known.update({p: known[word] + self._tail(tail) for p, (word, tail) in punctuated.items()})
         end = b"" if end_id is None else end_id.to_bytes(ID_BYTES, "little")
-        out = [b"".join(map(known.__getitem__, pieces)) + end for pieces in split]
-        for piece in [*punctuated, *(p for p in fresh if len(p) > self.max_piece_chars)]:
-            del known[piece]
-        return out
+        return [ids + end for ids in self._ids([t or "" for t in texts])]
 
 
 # How the tokenizers library splits texts for byte-level vocabularies.
@@ -171,15 +113,90 @@ class ByteLevelEncoder:
         return [(self._ids(text) if text else b"") + end for text in texts]
 
 
+# How a vocabulary of lower-case words, with marked ends and without white space, is set up.
+_WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+_WORD_NORMALIZER = [("NFC", None), ("Replace", r"\s+"), ("Lowercase", None)]
+# Letters that keep their number and place when texts are normalised and lower-cased.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-Яа-я"
+_WORD_END = b"\n"
+
+
+def _word_ranks(model: dict) -> dict[bytes, int] | None:
+    """Ids by byte string, with a line break for the end of a word, if they also give the order of all merges; else None."""
+    own, split = model["model"], (model["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    steps = [(n["type"], n.get("pattern", {}).get("Regex")) for n in (model["normalizer"] or {}).get("normalizers", [])]
+    suffix = own.get("end_of_word_suffix")
+    if not suffix or steps != _WORD_NORMALIZER or split[0].get("pattern") != {"Regex": _WORD_SPLIT} or not split[0].get("invert"):
+        return None
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in own["merges"]]
+    made = [own["vocab"][a + b] for a, b in merges]
+    if made != sorted(set(made)) or min(made) < 512:
+        return None
+    byte_of, special = _byte_characters(), {t["content"] for t in model["added_tokens"]}
+    spell = lambda token: bytes(map(byte_of.__getitem__, token))
+    ranks = {spell(t): number for t, number in own["vocab"].items() if t not in special and not t.endswith(suffix)}
+    ended = {spell(t.removesuffix(suffix)): number for t, number in own["vocab"].items() if t.endswith(suffix)}
+    return ranks | {word + _WORD_END: number for word, number in ended.items() if _WORD_END not in word}
+
+
+class WordEncoder(TextEncoder):
+    """Encodes whole texts as ``TextEncoder`` does, for a vocabulary of lower-case words.
+
+    White space only separates words there, and so does a change from letters to punctuation. Each
+    different word of the texts is encoded once; words of common letters all together, from their ranks.
+    """
+
+    _tail = f"([{_PLAIN_LETTERS}])([!-&(-/:-@\\[-`{{-~])"
+    _most_characters = 32 << 20
+    _plain = f"^[{_PLAIN_LETTERS}]+$"
+
+    def __init__(self, path: str, ranks: dict[bytes, int], special: list[str]):
+        import tiktoken
+
+        super().__init__(path)
+        self._special = "|".join(map(re.escape, special)) or r"[^\s\S]"
+        self._encoding = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self._ends_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self._ends_word[[number for word, number in ranks.items() if word.endswith(_WORD_END)]] = True
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of each word or other text without white space, as binary values."""
+        plain = pc.match_substring_regex(words, self._plain)
+        known, others = words.filter(plain), words.filter(pc.invert(plain))
+        text = "".join(f"{w}\n" for w in pc.utf8_lower(known).to_pylist())
+        ids = self._encoding.encode_to_numpy(text, allowed_special=set(), disallowed_special=()) if text else np.empty(0, np.uint32)
+        offsets = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1]) * ID_BYTES
+        found = pa.Array.from_buffers(pa.large_binary(), len(known), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
+        rest = pa.array(self._ids(others.to_pylist()), pa.large_binary())
+        place = np.argsort(np.concatenate([np.flatnonzero(p.to_numpy(zero_copy_only=False)) for p in (plain, pc.invert(plain))]))
+        return pa.concat_arrays([found, rest]).take(pa.array(place))
+
+    def encode_all(self, texts: list[str | None], end_id: int | None = None) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; a null text has none but the end id."""
+        if len(texts) > 1 and sum(len(t or "") for t in texts) > self._most_characters:
+            half = len(texts) // 2
+            return self.encode_all(texts[:half], end_id) + self.encode_all(texts[half:], end_id)
+        end = b"" if end_id is None else end_id.to_bytes(ID_BYTES, "little")
+        given = pc.fill_null(pa.array(texts, pa.string()), "")
+        # Special strings stay whole: no space is put into the texts that hold one.
+        special = pc.match_substring_regex(given, self._special)
+        words = pc.ascii_split_whitespace(pc.if_else(special, given, pc.replace_substring_regex(given, self._tail, r"\1 \2")))
+        coded = words.flatten().dictionary_encode()
+        ids = self._word_ids(coded.dictionary.cast(pa.large_string())).cast(pa.binary()).take(coded.indices)
+        return [own + end for own in pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()]
+
+
 @lru_cache(maxsize=4)
 def text_encoder(path: str) -> TextEncoder | ByteLevelEncoder:
     """The worker's encoder for a vocabulary file, kept between batches and tasks."""
     with open(path, encoding="utf-8") as f:
         model = json.load(f)
-    ranks = byte_ranks(model)
-    if ranks is None:
-        return TextEncoder(path)
-    return ByteLevelEncoder(path, ranks, {t["content"]: t["id"] for t in model["added_tokens"]})
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    if (ranks := byte_ranks(model)) is not None:
+        return ByteLevelEncoder(path, ranks, special)
+    if (ranks := _word_ranks(model)) is not None:
+        return WordEncoder(path, ranks, list(special))
+    return TextEncoder(path)
 
 
 def token_ids(text: Column | str, path: str, end_id: int | None = None, rows_at_once: int = 2_000) -> Column:
