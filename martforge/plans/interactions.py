@@ -8,9 +8,11 @@ given) and return the table as published.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.functions.dates import month_start, start_of_day, week_end, whole_days_between
 from martforge.operators.events import classify_interactions, is_usable, valid_interactions
@@ -24,6 +26,7 @@ from martforge.sources.tables import (
     create_table,
     insert_into,
     new_run_folder,
+    publish_table,
     replace_partitions,
     stage,
 )
@@ -188,14 +191,8 @@ def weekly_rolling_mart(
     mart = rolling_meetings(weekly_meeting_facts(spark, tables_dir)).select(
         *PAIR, "calend_dt", F.col("num_meetings").cast("bigint"), F.col("sum_num_meetings").cast("bigint")
     )
-    create_table(
-        spark, table, mart.schema, f"{root}/{table}", partition_by=["calend_dt"],
-        comment="Weekly meetings per employee pair with trailing four-week sums",
-        column_comments=MART_COMMENTS, overwrite_mode="dynamic",
-    )
-    insert_into(cluster_for_write(mart, "calend_dt", PAIR), table, overwrite=True)
-    compute_statistics(spark, table)
-    return spark.table(table).select(*mart.columns)
+    comment = "Weekly meetings per employee pair with trailing four-week sums"
+    return publish_table(spark, mart, table, root, comment, MART_COMMENTS, partition_by="calend_dt", sort_cols=PAIR)
 
 
 def last_sunday_before(as_of: dt.date) -> dt.date:
@@ -256,6 +253,70 @@ def weekly_rolling_append(
     return week
 
 
+HISTORY_LOG_COMMENTS = {
+    "calend_dt": "Sunday ending the week that a refresh added",
+    "pairs": "rows that the refresh added",
+}
+
+
+def weekly_totals_as_known(raw: DataFrame, weeks: list[dt.date]) -> DataFrame:
+    """For each Sunday W of ``weeks``, the rows that a refresh on the Monday after it gives.
+
+    A meeting counts in its own week and the three after it, in each as soon as it was loaded before that
+    week's refresh. All weeks come from one pass over the part of the log that they need.
+    """
+    first = dt.datetime.combine(min(weeks) - dt.timedelta(days=27), dt.time())
+    after = dt.datetime.combine(max(weeks) + dt.timedelta(days=1), dt.time())
+    known = raw.where((F.col("started_at") >= F.lit(first)) & (F.col("started_at") < F.lit(after)) & (F.col("loaded_at") < F.lit(after)))
+    meetings = valid_interactions(known, columns=("loaded_at",), channels=("meeting",))
+    later = F.transform(F.array(*map(F.lit, range(0, 28, 7))), lambda days: F.date_add("report_dt", days))
+    counted = meetings.select(*PAIR, "report_dt", "loaded_at", F.explode(later).alias("calend_dt")).where(
+        F.col("calend_dt").isin(weeks) & (F.col("loaded_at") < start_of_day(F.date_add("calend_dt", 1)))
+    )
+    return counted.groupBy(*PAIR, "calend_dt").agg(
+        F.sum(F.when(F.col("report_dt") == F.col("calend_dt"), 1)).alias("num_meetings"),
+        F.count(F.lit(1)).alias("sum_num_meetings"),
+    )
+
+
+def weekly_rolling_history(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None, table: str | None = None
+) -> DataFrame:
+    """The weekly meeting mart as each Monday's refresh up to ``as_of`` knew it, weeks already written left as they are.
+
+    Only weeks that no earlier run completed are computed, and a second table, ``<table>_refreshes``, gets a
+    row appended for each of them once its partition is in place. A run that was stopped therefore leaves
+    weeks that the next one writes again as a whole, and a rerun adds nothing. Each folder of
+    source tables has its own history unless ``table`` names one.
+    """
+    table = table or f"weekly_rolling_history_{zlib.crc32(tables_dir.encode()):08x}"
+    root = root or new_run_folder(spark, "weekly_rolling_history")
+    raw = read_interactions(spark, tables_dir)
+    log, names = f"{table}_refreshes", [*PAIR, "calend_dt", "num_meetings", "sum_num_meetings"]
+    mart_schema = T.StructType([T.StructField(n, T.DateType() if n == "calend_dt" else T.LongType()) for n in names])
+    create_table(
+        spark, table, mart_schema, f"{root}/{table}", ["calend_dt"], "Weekly meetings per employee pair, each week as its refresh knew it",
+        MART_COMMENTS, overwrite_mode="dynamic", keep_existing=True,
+    )
+    log_schema = T.StructType([T.StructField("calend_dt", T.DateType()), T.StructField("pairs", T.LongType())])
+    create_table(spark, log, log_schema, f"{root}/{log}", (), "Weeks that refreshes of the meeting mart added", HISTORY_LOG_COMMENTS, keep_existing=True)
+
+    # A refresh can't report before the first meeting was loaded.
+    start = raw.where(is_usable()).agg(F.greatest(week_end(F.min("started_at")), week_end(F.date_sub(F.to_date(F.min("loaded_at")), 6)))).first()[0]
+    last, done = last_sunday_before(as_of), {r["calend_dt"] for r in spark.table(log).select("calend_dt").distinct().collect()}
+    span = range(0, (last - start).days + 1, 7) if start else ()
+    missing = [week for days in span if (week := start + dt.timedelta(days=days)) not in done]
+    if missing:
+        rows = weekly_totals_as_known(raw, missing).select(*names)
+        added = replace_partitions(spark, cluster_for_write(rows, "calend_dt", PAIR), table).where(F.col("calend_dt").isin(missing))
+        weeks = spark.createDataFrame([(week,) for week in missing], "calend_dt date")
+        insert_into(weeks.join(added.groupBy("calend_dt").agg(F.count(F.lit(1)).alias("pairs")), "calend_dt", "left").fillna(0, "pairs").coalesce(1), log)
+        spark.catalog.refreshTable(log)
+        for name in (table, log):
+            compute_statistics(spark, name)
+    return spark.table(table).where(F.col("calend_dt") <= F.lit(last)).select(*names)
+
+
 def channel_facts(raw: DataFrame) -> DataFrame:
     """Interactions per pair and week, counted per channel (0 allowed in an active week)."""
     valid = valid_interactions(raw)

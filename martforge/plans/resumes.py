@@ -29,28 +29,59 @@ from martforge.operators.language import (
     train_ngram_model,
 )
 from martforge.sources.readers import read_source
-from martforge.sources.tables import compute_statistics, create_table, insert_into, new_run_folder, stage
+from martforge.sources.tables import new_run_folder, publish_table, stage
 
 RESTRICTED_CODES = (1003, 1004, 10012)
 HIT_COLUMNS = ["resume_id", "owner_id", "url", "url_w_contacts", "vacancy_code", "search_status", "area_id"]
+HIT_COMMENTS = {
+    "resume_id": "resume found",
+    "owner_id": "account that the resume belongs to",
+    "url": "address of the resume",
+    "url_w_contacts": "address that shows the contacts",
+    "vacancy_code": "vacancy whose search template found the resume",
+    "search_status": "state of the search",
+    "area_id": "area searched",
+}
 LABELS = ("en", "ru")
 
 
-def is_json_object(text: str) -> Column:
-    """Whether a text is one JSON object with nothing after it.
+# The fields that the marts read from a resume.
+RESUME_FIELDS = (
+    "title string, experience array<struct<start string, end string, company string, position string, description string, "
+    "employer struct<id string, name string>>>"
+)
+_STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def repeated_keys_resolved(text: str) -> Column:
+    """The known fields of an object that names a key more than once, as JSON with the last value of each; else NULL."""
+    read = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), f"d struct<{RESUME_FIELDS}>, bad string", _STRICT_JSON)
+    return F.when(read["bad"].isNull() & read["d"].isNotNull(), F.to_json(read["d"]))
+
+
+def json_object(text: str) -> Column:
+    """The text as a variant if it is one JSON object with nothing after it, else NULL.
 
     The parser accepts text after a value, so the object must also parse as the only element of a
-    list (no second value without a comma) and as a field's value (none with one).
+    list (no second value without a comma) and as a field's value (none with one). It rejects
+    objects that name a key more than once, which are valid JSON: those are read with another parser.
     """
-    parses = lambda opening, closing: F.try_parse_json(F.concat(F.lit(opening), text, F.lit(closing))).isNotNull()
-    return F.col(text).rlike(r"^\s*\{") & parses("[", "]") & parses('{"d":', "}")
+    parsed = lambda value: F.try_parse_json(value)
+    enclosed = lambda opening, closing: F.concat(F.lit(opening), text, F.lit(closing))
+    whole = parsed(enclosed("[", "]")).isNotNull() & parsed(enclosed('{"d":', "}")).isNotNull()
+    only = F.size(F.from_json(enclosed("[", "]"), "array<struct<title string>>", _STRICT_JSON)) == 1
+    plain = F.when(whole, parsed(F.col(text)))
+    return F.when(F.col(text).rlike(r"^\s*\{"), F.coalesce(plain, F.when(only, parsed(repeated_keys_resolved(text)))))
+
+
+def is_json_object(text: str) -> Column:
+    """Whether a text is one JSON object with nothing after it."""
+    return json_object(text).isNotNull()
 
 
 def parse_documents(fetches: DataFrame) -> DataFrame:
     """Parse payloads once: a validity flag, the title and the job list with the fields the marts use."""
-    doc = F.try_parse_json("payload")
-    valid = doc.isNotNull() & is_json_object("payload")
-    parsed = fetches.withColumn("_doc", F.when(valid, doc))
+    parsed = fetches.withColumn("_doc", json_object("payload"))
 
     def field(v: Column, path: str) -> Column:
         return F.try_variant_get(v, path, "string")
@@ -152,8 +183,7 @@ def read_clean_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetch whose payload is not one valid JSON object, with the payload's length."""
     payloads = read_source(spark, tables_dir, "resume_payloads")
-    valid = F.try_parse_json("payload").isNotNull() & is_json_object("payload")
-    return payloads.where(~valid).select("fetch_id", "resume_id", "fetched_at", char_length("payload").alias("payload_chars"))
+    return payloads.where(~is_json_object("payload")).select("fetch_id", "resume_id", "fetched_at", char_length("payload").alias("payload_chars"))
 
 
 def resume_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,10 +260,7 @@ def resume_lang_ngram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_hits_clean(spark: SparkSession, tables_dir: str, root: str | None = None, table: str = "search_hits_clean") -> DataFrame:
     """Land the search results as a typed table without exact duplicates."""
     root = root or new_run_folder(spark, "search_hits_clean")
-    rows = read_clean_hits(spark, tables_dir)
-    create_table(spark, table, rows.schema, f"{root}/{table}", comment="Search results, one row per distinct hit")
-    insert_into(rows, table, overwrite=True)
-    return spark.table(table).select(*HIT_COLUMNS)
+    return publish_table(spark, read_clean_hits(spark, tables_dir), table, root, "Search results, one row per distinct hit", HIT_COMMENTS)
 
 
 def flagged_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,8 +288,8 @@ def resume_filter(
 ) -> DataFrame:
     """Store all fetched resumes, land the search table, then rewrite it without the restricted English hits.
 
-    The filtered rows are written to staging first and the table is replaced from there, so a
-    stop before the replace leaves the old table intact; rerunning changes nothing.
+    The filtered rows are written beside the published table and then take its place, so a stop
+    before that leaves the old table intact; rerunning changes nothing.
     """
     root = root or new_run_folder(spark, "resume_filter")
     docs = resume_documents(spark, tables_dir)
@@ -272,11 +299,8 @@ def resume_filter(
     )
     landed = search_hits_clean(spark, tables_dir, root=root, table=f"{table}_landed")
     flagged = routing(resumes).where(F.col("status") == "flagged")
-    staged = stage(filter_hits(landed, flagged, codes), f"{root}/_staging/{table}-{stamp}")
-    create_table(spark, table, staged.schema, f"{root}/{table}", comment="Search results without English resumes of restricted vacancies", keep_existing=True)
-    insert_into(staged, table, overwrite=True)
-    compute_statistics(spark, table)
-    return spark.table(table).select(*HIT_COLUMNS)
+    kept = filter_hits(landed, flagged, codes).select(*HIT_COLUMNS)
+    return publish_table(spark, kept, table, root, "Search results without English resumes of restricted vacancies", HIT_COMMENTS)
 
 
 def vacancy_english_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +343,55 @@ def resume_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         title_changed.alias("title_changed"),
         status_changed.alias("status_changed"),
     )
+
+
+CANDIDATE_COMMENTS = {
+    "vacancy_code": "vacancy whose search template found the resume",
+    "resume_id": "resume found",
+    "status": "ok, missing (never fetched) or error (unreadable)",
+    "title": "title of the resume",
+    "jobs": "jobs listed in the resume",
+    "employed_days": "calendar days covered by at least one job",
+}
+
+
+def covered_days(spans: Column) -> Column:
+    """Number of days that at least one (start, end) of an array covers, the end days left out."""
+    done = F.struct(F.lit(0).cast("bigint").alias("days"), F.lit(None).cast("date").alias("until"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        new = F.greatest(F.datediff(span["end"], F.greatest(span["start"], so_far["until"])), F.lit(0))
+        return F.struct((so_far["days"] + new).alias("days"), F.greatest(so_far["until"], span["end"]).alias("until"))
+
+    return F.aggregate(F.array_sort(spans), done, add, lambda so_far: so_far["days"])
+
+
+def job_spans(jobs: str, fetched_at: str) -> Column:
+    """Start and end day of every job with real dates, a job without an end lasting until the fetch."""
+    day = lambda text: F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    dated = F.transform(jobs, lambda j: F.struct(
+        day(j["start_date"]).alias("start"),
+        F.when(j["end_date"].isNull(), F.to_date(fetched_at)).otherwise(day(j["end_date"])).alias("end"),
+    ))
+    return F.filter(dated, lambda s: s["start"] < s["end"])
+
+
+def candidate_rows(hits: DataFrame, classified: DataFrame) -> DataFrame:
+    """One row per vacancy and resume found, with what the resume's current fetch says about the candidate."""
+    ok = F.col("status") != "error"
+    facts = classified.select(
+        "resume_id", "fetched_at", "fetch_id", F.when(ok, "ok").otherwise("error").alias("status"), "title",
+        F.when(ok, F.coalesce(F.size("jobs"), F.lit(0))).cast("bigint").alias("jobs"),
+        F.when(ok, F.coalesce(covered_days(job_spans("jobs", "fetched_at")), F.lit(0))).alias("employed_days"),
+    )
+    current = current_documents(facts, "status", "title", "jobs", "employed_days")
+    found = hits.select("vacancy_code", "resume_id").distinct().join(current, "resume_id", "left")
+    return found.select("vacancy_code", "resume_id", F.coalesce("status", F.lit("missing")).alias("status"), "title", "jobs", "employed_days")
+
+
+def vacancy_candidates(spark: SparkSession, tables_dir: str, root: str | None = None, table: str = "vacancy_candidates") -> DataFrame:
+    """Publish the candidates of every vacancy: the cleaned search results with the resumes' titles and experience."""
+    root = root or new_run_folder(spark, "vacancy_candidates")
+    hits = resume_filter(spark, tables_dir, root=root, table=f"{table}_hits")
+    classified = parse_documents(read_source(spark, tables_dir, "resume_payloads")).withColumn("status", F.when(F.col("well_formed"), "ok").otherwise("error"))
+    return publish_table(spark, candidate_rows(hits, classified), table, root, "Candidates found per vacancy", CANDIDATE_COMMENTS)

@@ -1,7 +1,8 @@
 """Table sinks: typed, commented Parquet tables, snapshot and partition refreshes, statistics.
 
-Plain Parquet has no transactions, so every replacement is staged first:
+Plain Parquet has no transactions, so every replacement is built beside the published rows first:
 
+* a whole table is built under another name, analysed, and then takes the place of the old one;
 * a full snapshot is written to a staging folder and then swapped in with a static
   ``INSERT OVERWRITE`` (stale partitions disappear; a stop before the swap leaves the previous
   snapshot readable, and the mart is never read while it is being overwritten);
@@ -14,6 +15,7 @@ Tables are external (they carry a LOCATION), so dropping a definition never dele
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +146,38 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, name: str, staging_path
     return spark.table(name)
 
 
+def publish_table(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    root: str,
+    comment: str,
+    column_comments: dict[str, str],
+    partition_by: str | None = None,
+    sort_cols: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
+    """Build, comment and analyse a new version of a table, then put it in the place of the old one.
+
+    The new version gets a folder of its own below ``root``. A run that stops before the end leaves the old
+    table as it was, and so do readers that still use it; its files are not removed. Returns the
+    published rows with the columns of ``df``.
+    """
+    existing = table_type(spark, name)
+    if existing not in (None, "EXTERNAL"):
+        raise ValueError(f"{name} exists and is not an external table; refusing to replace it")
+    version = uuid.uuid4().hex[:12]
+    new, old = f"{name}__new_{version}", f"{name}__old_{version}"
+    create_table(spark, new, df.schema, f"{root}/{name}-{version}", [partition_by] if partition_by else (), comment, column_comments)
+    insert_into(cluster_for_write(df, partition_by, sort_cols) if partition_by else df, new)
+    compute_statistics(spark, new)
+    if existing:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    if existing:
+        spark.sql(f"DROP TABLE {old}")
+    return spark.table(name).select(*df.columns)
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace only the partitions present in ``df``; the table must use the 'dynamic' mode.
 
@@ -168,6 +202,29 @@ def column_statistics(spark: SparkSession, name: str, column: str) -> dict[str,
     return {r["info_name"]: r["info_value"] for r in rows}
 
 
+def table_row_count(spark: SparkSession, name: str) -> int | None:
+    """The number of rows stored with a table's statistics, None before they were computed."""
+    stored = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Statistics'").first()
+    found = re.search(r"(\d+) rows", stored["data_type"]) if stored else None
+    return int(found[1]) if found else None
+
+
+def column_catalog(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """What the catalog knows about every column of some tables, given as label -> table name.
+
+    One row per column: table_name (the label), column_name, data_type, description, row_count and null_count.
+    The last three are NULL where no comment or statistics were stored. Only metadata is read.
+    """
+    rows = []
+    for label, name in tables.items():
+        count = table_row_count(spark, name)
+        for field in spark.table(name).schema.fields:
+            nulls = column_statistics(spark, name, f"{field.name}").get("num_nulls")
+            known = nulls is not None and nulls.isdigit()
+            rows.append((label, field.name, field.dataType.simpleString(), field.metadata.get("comment"), count, int(nulls) if known else None))
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, description string, row_count bigint, null_count bigint")
+
+
 def partition_profile(df: DataFrame, partition_col: str) -> DataFrame:
     """Rows, data files and bytes per partition of a file-based table.
 
