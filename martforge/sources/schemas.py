@@ -29,6 +29,8 @@ INTERACTIONS = _schema(
     "duration_sec INT, topic STRING, loaded_at TIMESTAMP_NTZ"
 )
 
+INTERACTION_ARRIVALS = _schema("arrival_id BIGINT, interaction_id BIGINT, delivered_at TIMESTAMP_NTZ")
+
 _FEATURE_KEY = "user_id BIGINT, object_id BIGINT, report_dt TIMESTAMP_NTZ"
 
 PAIR_FEATURES = {
@@ -70,6 +72,7 @@ SEARCH_HITS = _schema(
 
 SOURCE_SCHEMAS = {
     "interactions": INTERACTIONS,
+    "interaction_arrivals": INTERACTION_ARRIVALS,
     **PAIR_FEATURES,
     "responses": RESPONSES,
     "courses": COURSES,

@@ -159,8 +159,8 @@ def publish_table(
     """Build, comment and analyse a new version of a table, then put it in the place of the old one.
 
     The new version gets a folder of its own below ``root``. A run that stops before the end leaves the old
-    table as it was, and so do readers that still use it; its files are not removed. Returns the
-    published rows with the columns of ``df``.
+    table as it was. The files of the old version are not removed, so a reader in the middle of them can
+    finish. Returns the published rows with the columns of ``df``.
     """
     existing = table_type(spark, name)
     if existing not in (None, "EXTERNAL"):

@@ -135,16 +135,16 @@ def start_weekly_meeting_counts(
 def closed_week_counts(events: DataFrame, lateness: str = "28 days") -> DataFrame:
     """Meeting counts per pair and week emitted once the week is closed by the event-time watermark.
 
-    The event time is the moment a row's week closes (the Monday after it). The watermark is
-    the latest such moment seen minus ``lateness``; a row whose week closed before the watermark
+    The event time is the moment a row's week closes (the Monday after it), but never later than the end
+    of the week in which the row was loaded: a wrong start time in the future closes no other week. The
+    watermark is the latest such moment seen minus ``lateness``; a row whose week closed before the watermark
     arrives after its state was emitted and dropped, and is itself dropped. The stream reports
     how many rows in its progress metrics (numRowsDroppedByWatermark). State is bounded by
     ``lateness``.
     """
     meetings = events.where(is_usable()).where(normalized_channel() == "meeting")
-    closing = meetings.withColumn("report_dt", week_end("started_at")).withColumn(
-        "_week_closes", utc_instant(F.date_add("report_dt", 1).cast("timestamp_ntz"))
-    )
+    closes = F.date_add(F.least("report_dt", week_end("loaded_at")), 1)
+    closing = meetings.withColumn("report_dt", week_end("started_at")).withColumn("_week_closes", utc_instant(closes.cast("timestamp_ntz")))
     valid = closing.withWatermark("_week_closes", lateness).dropDuplicates(["interaction_id", "_week_closes"])
     weekly = valid.groupBy("user_id", "object_id", "report_dt", "_week_closes").agg(F.count(F.lit(1)).alias("num_meetings"))
     return weekly.select("user_id", "object_id", "report_dt", "num_meetings")
