@@ -319,4 +319,4 @@ def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Of rows that share the kept doc_id all stay, and so do rows with a null doc_id.
     """
     dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

@@ -91,18 +91,41 @@ def ordinary_words(docs: DataFrame, sample_texts: int) -> DataFrame:
     return chosen.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{2,}"), F.lit(0))).alias("value"))
 
 
+def covered_pieces(spans: DataFrame) -> DataFrame:
+    """What the spans of each text cover, in order: key, pieces.
+
+    A piece has the uncovered stretch before it (``start`` and ``gap``, its length), its own ``size`` and ``apart``,
+    which is false if it only continues the piece before it.
+    """
+    before = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    done = F.coalesce(F.max("end").over(before), F.lit(0))
+    rows = spans.select("key", "start", "end").distinct().select("key", "start", "end", done.alias("done")).where("end > done")
+    piece = F.struct(
+        F.col("done").alias("start"), F.greatest(F.col("start") - F.col("done"), F.lit(0)).alias("gap"),
+        (F.col("end") - F.greatest("start", "done")).alias("size"), (F.col("start") >= F.col("done")).alias("apart"), "end",
+    )
+    return rows.groupBy("key").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+
+
+def cover(text: Column, pieces: Column, fill) -> Column:
+    """The text with ``fill(piece)`` in the place of every covered piece."""
+    part = lambda start, size: F.substring(text, (start + 1).cast("int"), size.cast("int"))
+    rest = part(F.element_at(pieces, -1)["end"], F.length(text))
+    return F.concat(F.array_join(F.transform(pieces, lambda p: F.concat(part(p["start"], p["gap"]), fill(p))), ""), rest)
+
+
 def unusual_tokens(suspects: DataFrame, known: DataFrame, ratios: DataFrame, margin: float = 0.5) -> DataFrame:
-    """Long tokens with letters and digits that look random, outside all known spans.
+    """Long tokens that look random, in what the known spans leave of each text.
 
     ``margin`` is the least mean log ratio per character pair.
     """
-    tokens = pattern_spans(suspects, *_TOKEN_RULE).where(F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
+    blank = cover(F.col("text"), F.col("pieces"), lambda p: F.repeat(F.lit(" "), p["size"].cast("int")))
+    left = suspects.join(covered_pieces(known), "key", "left").select("key", F.when(F.col("pieces").isNull(), F.col("text")).otherwise(blank).alias("text"))
+    tokens = pattern_spans(left, *_TOKEN_RULE)
     pair = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))
     place = ["key", "kind", "order", "start", "end", "value"]
     scored = tokens.withColumn("pair", F.explode(pair)).join(F.broadcast(ratios), "pair").groupBy(*place).agg(F.avg("ratio").alias("score"))
-    other = known.select(F.col("key").alias("k"), F.col("start").alias("s"), F.col("end").alias("e"))
-    overlap = (F.col("key") == F.col("k")) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end"))
-    return scored.where(F.col("score") >= margin).select(*place).join(other, overlap, "left_anti")
+    return scored.where(F.col("score") >= margin).select(*place)
 
 
 def secret_spans(docs: DataFrame, sample_texts: int = 2_000, sample_values: int = 20_000) -> DataFrame:
@@ -136,16 +159,11 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """The documents with ``mask`` in place of every secret; all other text and columns stay."""
-    found = spans_by_row(secret_spans(docs)).withColumnRenamed("spans", "secret_spans").withColumnRenamed("key", "secret_key")
-    text = F.col("text")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    """The documents with ``mask`` in place of every secret; all other text and columns stay.
 
-    def put(done: Column, span: Column) -> Column:
-        before = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        longer = F.when(span["start"] >= done["at"], F.concat(done["out"], before, F.lit(mask))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), longer.alias("out"))
-
-    rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    masked = F.when(F.col("secret_spans").isNull(), text).otherwise(F.aggregate("secret_spans", start, put, rest))
-    return docs.join(found, row_key() == F.col("secret_key"), "left").withColumn("text", masked).select(*docs.columns)
+    Repeated rows and rows with a null doc_id stay, and null texts stay null.
+    """
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    masked = cover(F.col("row.text"), F.col("pieces"), lambda p: F.when(p["apart"], mask).otherwise(""))
+    text = F.when(F.col("pieces").isNull(), F.col("row.text")).otherwise(masked)
+    return rows.join(covered_pieces(secret_spans(docs)), "key", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -77,6 +77,35 @@ def test_every_speaker_gets_a_rendering(spark):
     assert rows[1, "bob", 1]["learn"] == [] and rows[1, "bob", 1]["n_turns"] == 1
 
 
+def rendered(turns, speaker, part, size, context):
+    """A part as plain Python builds it: text and what the speaker says in it."""
+    of = lambda turn: turn // size
+    told = sorted({of(n) for n, role, _ in turns if role == "system" and of(n) < part})
+    carried = [t for t in turns if (t[1] == "system" and of(t[0]) in told[:1] + told[-1:]) or (of(t[0]) == part - 1 and t[0] >= part * size - context)]
+    text, learned = "", []
+    for turn in sorted(carried) + sorted(t for t in turns if of(t[0]) == part):
+        number, role, said = turn
+        text += "<|assistant|>\n" if role == speaker else "<|system|>\n" if role == "system" else f"<|user {role}|>\n"
+        if role == speaker and of(number) == part:
+            learned.append((len(text), len(text) + len(said) + 8))
+        text += f"{said}<|end|>\n"
+    return text, learned
+
+
+def test_later_parts_open_with_instructions_and_context(spark):
+    # The turns are made up for this test.
+    generator = random.Random(7)
+    talks = {c: [(n, generator.choice(["ann", "bob", "system"] if n % 9 == 0 else ["ann", "bob", "cy"]), f"said {n}") for n in range(60) if not 20 <= n < 30] for c in (1, 2)}
+    talks[None] = [(0, "system", "told"), (1, "ann", "a"), (12, "ann", "b")]
+    table = spark.createDataFrame([(c, *t) for c, own in talks.items() for t in own], "conv_id bigint, turn int, role string, text string")
+    rows = dialogues.perspectives(table, turns_per_part=10, context_turns=3).collect()
+    assert len(rows) == sum(len({r for _, r, _ in own if r != "system"}) * len({n // 10 for n, _, _ in own}) for own in talks.values())
+    for row in rows:
+        own = talks[row["conv_id"]]
+        assert (row["text"], [tuple(s) for s in row["learn"]]) == rendered(own, row["speaker"], row["part"], 10, 3)
+        assert row["n_turns"] == sum(n // 10 == row["part"] for n, _, _ in own)
+
+
 def test_quality_scores_of_held_out_texts(spark):
     generator = random.Random(2)
     word = lambda: "".join(generator.choice("aeioustrnl") for _ in range(generator.randint(2, 9)))
