@@ -43,20 +43,22 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
     )
 
 
-def _broadcast_if_small(rows: DataFrame, most: int) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= most else rows
+def _broadcast_if_small(texts: DataFrame, most_bytes: int) -> DataFrame:
+    """Mark a table of one text column for broadcasting if its rows take at most ``most_bytes`` in a hash table."""
+    size = F.octet_length(texts.columns[0]).cast("bigint") + 64
+    return F.broadcast(texts) if (texts.agg(F.sum(size)).first()[0] or 0) <= most_bytes else texts
 
 
-def window_hits(docs: DataFrame, windows: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def window_hits(docs: DataFrame, windows: DataFrame, broadcast_bytes: int = 128 << 20) -> DataFrame:
     """Where windows occur in documents: key, start (word position from 0), size, window.
 
-    ``docs`` has a ``key`` and a ``text``. The windows and their blocks are broadcast if they have
-    at most ``broadcast_rows`` rows; larger test sets are joined by shuffling.
+    ``docs`` has a ``key`` and a ``text``. The windows and their blocks are broadcast if they take
+    at most ``broadcast_bytes``; larger test sets are joined by shuffling, with the same result.
     """
     blocks_of = F.floor((F.col("size") + 1) / 2).cast("int")
     distinct = windows.select("window", "size", blocks_of.alias("block_words")).distinct()
     sizes = [r["block_words"] for r in distinct.select("block_words").distinct().collect()]
-    lookup = _broadcast_if_small(distinct.select("window"), broadcast_rows)
+    lookup = _broadcast_if_small(distinct.select("window"), broadcast_bytes)
     words = docs.select("key", normal_words("text").alias("words"))
     found = None
     for n in sorted(sizes):
@@ -66,7 +68,7 @@ def window_hits(docs: DataFrame, windows: DataFrame, broadcast_rows: int = 2_000
         runs = runs.select(F.concat("run", F.lit(" ")).alias("block")).distinct()
         blocks = words.select("key", F.regexp_extract_all("words", F.lit(f"(?:[^ ]++ ){{1,{n}}}"), F.lit(0)).alias("blocks"))
         around = F.transform("blocks", lambda b, i: F.struct(i.alias("at"), b.alias("block"), F.get("blocks", i - 1).alias("before"), F.get("blocks", i + 1).alias("after")))
-        near = blocks.select("key", F.inline(around)).join(_broadcast_if_small(runs, broadcast_rows), "block", "left_semi")
+        near = blocks.select("key", F.inline(around)).join(_broadcast_if_small(runs, broadcast_bytes), "block", "left_semi")
         context = near.select(
             "key",
             (F.col("at") * n).alias("block_start"),
