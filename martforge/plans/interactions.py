@@ -453,15 +453,16 @@ __all__ = [
 def weekly_rebuild_vs_append(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """For the week a run on ``as_of`` closes, compare a full rebuild of the rolling mart with the append.
 
-    Both see only rows loaded before ``as_of``. The rebuild has a row for every pair whose grid
-    spans the week; the append has one for every pair with a meeting in the four weeks ending
+    The append saw only what was loaded before ``as_of``; the rebuild runs later and sees the whole log, with
+    meetings that arrived late and pairs that met again after a pause. The rebuild has a row for every pair
+    whose grid spans the week; the append has one for every pair with a meeting in the four weeks ending
     it. Per pair present in either: both versions of the counts and a status of 'same',
     'different', 'only_rebuild' or 'only_append'.
     """
     week = last_sunday_before(as_of)
-    raw = read_interactions(spark, tables_dir).where(F.col("loaded_at") < F.lit(dt.datetime.combine(as_of, dt.time())))
+    raw = read_interactions(spark, tables_dir)
     rebuilt = (
-        rolling_meetings(meeting_facts(raw.where(F.col("started_at") < F.lit(dt.datetime.combine(week + dt.timedelta(days=1), dt.time())))))
+        rolling_meetings(meeting_facts(raw))
         .where(F.col("calend_dt") == F.lit(week))
         .select(*PAIR, F.col("num_meetings").alias("rebuild_num"), F.col("sum_num_meetings").alias("rebuild_sum"), F.lit(True).alias("_r"))
     )

@@ -245,24 +245,22 @@ def review_mart_snapshot_check(
     tables_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
-    previous_as_of: dt.date | None = None,
     root: str | None = None,
+    table: str = "review_mart",
+    refresh: bool = True,
 ) -> DataFrame:
-    """Refresh the mart over an older snapshot, then compare every year partition with a fresh build.
+    """Compare every year partition of the published review mart with a fresh build, after its monthly refresh.
 
+    Without ``refresh`` the table is checked as it is, which shows a snapshot that is out of date.
     Per review year present in either: rows published and freshly built, rows only in one of
     them (multiset differences), and the number of distinct write jobs among the partition's
     files (1 when no file of an earlier snapshot or an aborted write remains). ``status`` is
     'ok' when the partition matches exactly and comes from the one refresh.
     """
-    root = root or new_run_folder(spark, "review_mart_snapshot_check")
-    table = "review_mart_checked"
     responses, courses = _read(spark, tables_dir)
-    previous_as_of = previous_as_of or (as_of - dt.timedelta(days=365))
-    publish_review_mart(spark, review_mart_rows(responses, courses, previous_as_of, loaded_at), root, table)
-    published = publish_review_mart(
-        spark, review_mart_rows(responses, courses, as_of, loaded_at), root, table, create=False
-    )
+    if refresh:
+        review_mart(spark, tables_dir, as_of, loaded_at, root or new_run_folder(spark, "review_mart_snapshot_check"), table)
+    published = spark.table(table).select(*MART_SCHEMA.names)
     fresh = review_mart_rows(responses, courses, as_of, loaded_at)
     only_published = published.exceptAll(fresh).groupBy("review_year").agg(F.count(F.lit(1)).alias("rows_only_published"))
     only_fresh = fresh.exceptAll(published).groupBy("review_year").agg(F.count(F.lit(1)).alias("rows_only_fresh"))

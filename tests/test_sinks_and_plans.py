@@ -37,6 +37,12 @@ def test_snapshot_check_reports_ok(spark, sf001):
     assert all(r["write_jobs"] == 1 for r in out)
 
 
+def test_snapshot_check_finds_a_stale_mart(spark, sf001):
+    reviews.review_mart(spark, sf001, as_of=dt.date(2024, 6, 1), table="stale_reviews")
+    out = reviews.review_mart_snapshot_check(spark, sf001, table="stale_reviews", refresh=False).collect()
+    assert any(r["status"] != "ok" and r["rows_only_fresh"] > 0 for r in out)
+
+
 def test_weekly_append_keeps_history_and_is_idempotent(spark, sf001):
     root = tempfile.mkdtemp(prefix="martforge-append-")
     raw = interactions.read_interactions(spark, sf001)
