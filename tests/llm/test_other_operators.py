@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from martforge.llm import dialogues, neighbours, quality, web_archive
@@ -65,6 +66,29 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_queries_visit_only_cells_that_can_hold_nearer_vectors(spark):
+    generator = np.random.default_rng(4)
+    centres = generator.normal(size=(40, 32))
+    vectors = centres[np.arange(4_000) % 40] + generator.normal(scale=0.02, size=(4_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    boxes, queries = [], []
+    tree = neighbours.CellTree.fit(vectors @ neighbours._directions(32)[1:], 5)
+    places = vectors @ neighbours._directions(32)[1:]
+    cells = tree.cells(places)
+    assert np.bincount(cells).tolist() == [125] * 32
+    for cell in range(32):
+        boxes.append((32, cell, places[cells == cell].min(0), places[cells == cell].max(0)))
+    for i in range(0, 4_000, 100):
+        floor = float(np.sort(vectors[cells == cells[i]] @ vectors[i])[-20])
+        queries.append((i, 32, places[i].tolist(), 1.0, floor, int(cells[i])))
+    table = spark.createDataFrame(queries, "vec_id bigint, length int, place array<double>, square double, floor double, cell bigint")
+    frame = pd.DataFrame(boxes, columns=["length", "cell", "low", "high"])
+    visited = {r["vec_id"]: {r["cell"], *r["cells"]} for r in neighbours.open_cells(table, frame, 1.0, 0.98).collect()}
+    assert np.mean([len(v) for v in visited.values()]) < 8
+    best = {i: np.argsort(-(vectors @ vectors[i]))[:21] for i in visited}
+    assert np.mean([cells[j] in visited[i] for i, own in best.items() for j in own]) > 0.97
+
+
 def test_every_speaker_gets_a_rendering(spark):
     # The turns are made up for this test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, None, None), (1, 12, "ann", "Bye"), (2, 0, "system", "alone")]
