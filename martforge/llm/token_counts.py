@@ -2,13 +2,15 @@
 
 Words are held as one ragged array of symbols. Every step finds each word's lowest-ranked
 adjacent pair and merges it, in all words together, until no word has a pair left to merge;
-the symbols that survive are counted. Counts of words are cached, since words repeat.
+the symbols that survive are counted. Very long words do the same with an index from each rank to the
+places of its pair, so that a step only touches those. Counts of words are cached, since words repeat.
 """
 
 from __future__ import annotations
 
 import json
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from martforge.llm.tokenizer import split_pieces
 
 _NO_MERGE = np.iinfo(np.int64).max
+_LONG_WORD = 512
 
 
 class MergeTable:
@@ -41,6 +44,7 @@ class MergeTable:
         keys = left * self._width + right
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks = keys[order], ranks[order]
+        self._rules = dict(zip(keys.tolist(), zip(ranks.tolist(), made.tolist()))) if pairs else {}
         self._empty = not pairs
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -50,6 +54,44 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where(self._keys[at] == keys, self._ranks[at], _NO_MERGE)
 
+    def count_long(self, symbols: list[int]) -> int:
+        """Number of symbols left of one word, in time that grows little faster than the word."""
+        symbol, n, left = list(symbols), len(symbols), len(symbols)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        places: dict[int, list[int]] = {}
+        for i in range(n - 1):
+            rule = self._rules.get(symbol[i] * self._width + symbol[i + 1])
+            if rule:
+                places.setdefault(rule[0], []).append(i)
+        waiting = list(places)
+        heapify(waiting)
+        while waiting:
+            rank = heappop(waiting)
+            at = sorted(places.pop(rank))
+            for seen, i in enumerate(at):
+                j = after[i]
+                rule = self._rules.get(symbol[i] * self._width + symbol[j]) if j < n and symbol[i] >= 0 else None
+                if not rule or rule[0] != rank:
+                    continue
+                symbol[i], symbol[j], after[i] = rule[1], -1, after[j]
+                left -= 1
+                if after[i] < n:
+                    before[after[i]] = i
+                lower = False
+                for a, b in ((before[i], i), (i, after[i])):
+                    new = self._rules.get(symbol[a] * self._width + symbol[b]) if a >= 0 and b < n else None
+                    if new:
+                        if new[0] not in places:
+                            heappush(waiting, new[0])
+                        places.setdefault(new[0], []).append(a)
+                        lower |= new[0] < rank
+                if lower:  # That pair goes first, then the rest of this one.
+                    if rank not in places:
+                        heappush(waiting, rank)
+                    places.setdefault(rank, []).extend(at[seen + 1 :])
+                    break
+        return left
+
     def count(self, words: list[str]) -> np.ndarray:
         """Number of symbols left of each word, given in the vocabulary's own characters."""
         out = np.zeros(len(words), dtype=np.int64)
@@ -59,6 +101,9 @@ class MergeTable:
             known = [vocab[c] for c in word[:-1] if c in vocab]
             if word and word[-1] + end in vocab:
                 known.append(vocab[word[-1] + end])
+            if len(known) > _LONG_WORD:
+                out[i] = self.count_long(known)
+                continue
             symbols += known
             sizes[i] = len(known)
         symbol = np.array(symbols, dtype=np.int64)
