@@ -101,3 +101,9 @@ def utc_instant(ts) -> Column:
     return F.make_timestamp(
         F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
     )
+
+
+def wall_clock_micros(ts) -> Column:
+    """Microseconds from 1970 to a TIMESTAMP_NTZ value as a clock on the wall shows it, whatever the session time zone."""
+    c = as_column(ts)
+    return ((F.unix_date(F.to_date(c)).cast("bigint") * 86400 + _seconds_of_day(c)) * 1_000_000).cast("bigint")
