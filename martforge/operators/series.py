@@ -2,16 +2,26 @@
 
 All windows of one job share the partitioning by key, so after the first exchange Spark only
 sorts within tasks. Frames are counted in rows, which equal weeks on a dense weekly grid.
+Trailing sums and islands also take a folded grid (``weeks.fold_weeks``) and then give a folded one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.operators.weeks import PAIR
+from martforge.operators.weeks import FACT_DAY, PAIR
+
+
+def trailing(aggregate: Callable[[Column], Column], col: str, keys: Sequence[str] = PAIR, rows: int = 4) -> Column:
+    """For a folded grid: an aggregate of a measure over each week and the ``rows - 1`` weeks before it.
+
+    The fact's own week looks back furthest past the fact; later ones lose a week each, until none is left.
+    """
+    facts = Window.partitionBy(*keys).orderBy(FACT_DAY)
+    return F.array(*[aggregate(F.get(col, F.lit(0))).over(facts.rangeBetween(-7 * back, 0)) for back in range(rows - 1, -1, -1)])
 
 
 def rolling_sum(
@@ -28,8 +38,10 @@ def rolling_sum(
     NULLs are skipped and a frame with only NULLs sums to NULL, not 0. The first rows of a key
     sum over fewer rows.
     """
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(rows - 1), Window.currentRow)
     names = list(names) if names is not None else [c + suffix for c in cols]
+    if FACT_DAY in df.columns:
+        return df.select("*", *[trailing(F.sum, c, keys, rows).cast("array<bigint>").alias(n) for c, n in zip(cols, names)])
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(rows - 1), Window.currentRow)
     return df.select("*", *[F.sum(c).over(w).cast("bigint").alias(n) for c, n in zip(cols, names)])
 
 
@@ -70,6 +82,8 @@ def carry_forward_bounded(
     island from 1. Rows after the ``max_rows``-th keep their island columns but get NULL carried
     values.
     """
+    if FACT_DAY in df.columns:
+        return _carry_forward_folded(df, value, anchor, keys, order, max_rows)
     by_key = Window.partitionBy(*keys).orderBy(order)
     running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_island = df.select("*", F.count(F.col(anchor)).over(running).cast("bigint").alias("island"))
@@ -89,3 +103,22 @@ def carry_forward_bounded(
         F.when(within, F.col("anchor_dt")).alias("carried_anchor_dt"),
         F.when(within, F.col(order)).alias("new_report_dt"),
     )
+
+
+def _carry_forward_folded(df: DataFrame, value: str, anchor: str, keys: Sequence[str], order: str, max_rows: int) -> DataFrame:
+    """The islands of a folded grid, whose rows are islands already: each starts at a fact."""
+    running = Window.partitionBy(*keys).orderBy(FACT_DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weeks = F.size(order)
+    out = df.select(
+        "*",
+        F.count(F.get(anchor, F.lit(0))).over(running).cast("bigint").alias("island"),
+        F.sequence(F.lit(1), F.greatest(weeks, F.lit(1))).alias("rn"),
+        F.array_max(F.slice(value, F.lit(1), weeks)).alias("island_value"),
+        F.get(order, F.lit(0)).alias("anchor_dt"),
+    )
+    return out.select(
+        "*",
+        F.array_repeat("island_value", max_rows).alias("carried_value"),
+        F.array_repeat("anchor_dt", max_rows).alias("carried_anchor_dt"),
+        F.slice(order, 1, max_rows).alias("new_report_dt"),
+    )

@@ -5,6 +5,10 @@ shuffled once by pair, ``lead`` finds each pair's next active week, and ``sequen
 ``explode`` emit the Sundays up to it. The dense rows are generated inside the tasks that
 already hold the pair, so they never cross the network, and the rolling windows that follow
 reuse the same partitioning (no further exchange).
+
+A grid can have many times the rows of its facts. Jobs that go on with windows over it therefore keep it
+folded, one row per fact with the values of all its weeks, and unfold it at the end: sorting for the
+windows then takes memory for the facts only.
 """
 
 from __future__ import annotations
@@ -13,11 +17,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.functions.dates import as_column, iso_week, ordinal_week, week_span
 
 PAIR = ("user_id", "object_id")
 
+# Only folded grids have this column: the fact's week as a number of days, by which windows order the rows.
+FACT_DAY = "_fact_day"
+
 
 def activity_bounds(facts: DataFrame, keys: Sequence[str] = PAIR, date: str = "report_dt") -> DataFrame:
     """First and last fact date and the number of fact rows per key (partial, then final aggregate)."""
@@ -78,6 +86,40 @@ def densify_weeks(
     return dense.select(*cols)
 
 
+def fold_weeks(
+    facts: DataFrame,
+    keys: Sequence[str] = PAIR,
+    date: str = "report_dt",
+    measures: Sequence[str] = (),
+    out_date: str = "calend_dt",
+    tail_days: int = 0,
+    cap: Column | None = None,
+) -> DataFrame:
+    """The grid of ``densify_weeks`` (with the fact's date) as one row per fact, for the weeks from it to the next fact.
+
+    Arrays have an entry for each of these weeks, the fact's own first, and count as NULL past their end.
+    Other columns hold for all of them. ``unfold_weeks`` gives the rows of the grid.
+    """
+    days = facts.select(*keys, date, *measures, F.unix_date(date).alias(FACT_DAY))
+    ordered = days.select("*", F.lead(date).over(Window.partitionBy(*keys).orderBy(FACT_DAY)).alias("_next"))
+    end = F.coalesce(F.date_sub("_next", 7), F.date_add(date, tail_days))
+    if cap is not None:
+        end = F.least(end, as_column(cap))
+    return ordered.select(*keys, FACT_DAY, week_span(F.col(date), end).alias(out_date), *[F.array(c).alias(c) for c in (date, *measures)])
+
+
+def unfold_weeks(folded: DataFrame, out_date: str = "calend_dt") -> DataFrame:
+    """One row per week of a folded grid."""
+    weeks = folded.select("*", F.posexplode_outer(out_date).alias("_place", "_week")).where(F.col("_week").isNotNull())
+
+    def of_week(field: T.StructField) -> Column:
+        if field.name == out_date:
+            return F.col("_week").alias(out_date)
+        return F.get(field.name, F.col("_place")).alias(field.name) if isinstance(field.dataType, T.ArrayType) else F.col(field.name)
+
+    return weeks.select(*[of_week(f) for f in folded.schema if f.name != FACT_DAY])
+
+
 def scalar(df: DataFrame, column: str) -> Column:
     """The single value of a one-row frame as a scalar subquery column (evaluated once, no join)."""
     return df.select(column).scalar()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from martforge.functions.dates import month_start, start_of_day, week_end, whole_days_between
 from martforge.operators.events import classify_interactions, is_usable, valid_interactions
 from martforge.operators.series import carry_forward_bounded, rolling_sum, running_fill
-from martforge.operators.weeks import PAIR, activity_bounds, densify_weeks, scalar, week_calendar as calendar_of
+from martforge.operators.weeks import PAIR, activity_bounds, densify_weeks, fold_weeks, scalar, unfold_weeks, week_calendar as calendar_of
 from martforge.sources.readers import read_source
 from martforge.sources.schemas import INTERACTIONS
 from martforge.sources.tables import (
@@ -133,8 +133,10 @@ def dense_pair_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return densify_weeks(facts, measures=["num_meetings"])
 
 
-def tail_grid(facts: DataFrame, as_of: dt.date, tail_days: int = 28) -> DataFrame:
+def tail_grid(facts: DataFrame, as_of: dt.date, tail_days: int = 28, folded: bool = False) -> DataFrame:
     """Dense grid running ``tail_days`` past each pair's last fact week but never past ``as_of``."""
+    if folded:
+        return fold_weeks(facts, measures=["num_meetings"], tail_days=tail_days, cap=F.lit(as_of))
     return densify_weeks(
         facts, measures=["num_meetings"], tail_days=tail_days, cap=F.lit(as_of), keep_fact_date=True
     )
@@ -357,10 +359,10 @@ def days_since_last_call(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carry_forward_meetings(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Carry each island's rolling meeting sum and start week over its first five grid rows."""
-    grid = tail_grid(weekly_meeting_facts(spark, tables_dir), as_of)
+    grid = tail_grid(weekly_meeting_facts(spark, tables_dir), as_of, folded=True)
     rolled = rolling_sum(grid, ["num_meetings"], names=["sum_num_meetings"])
     carried = carry_forward_bounded(rolled, "sum_num_meetings")
-    return carried.select(
+    return unfold_weeks(carried).select(
         *PAIR, "calend_dt", "report_dt", "num_meetings", "sum_num_meetings", "island", "rn",
         "island_value", "anchor_dt", "carried_value", "carried_anchor_dt", "new_report_dt",
     )
