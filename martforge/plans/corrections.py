@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import start_of_day
 from martforge.operators.events import valid_interactions
-from martforge.operators.series import rolling_sum
-from martforge.operators.weeks import PAIR, densify_weeks
+from martforge.operators.series import rolling_sum, trailing
+from martforge.operators.weeks import FACT_DAY, PAIR, fold_weeks, unfold_weeks
 from martforge.plans.interactions import DEFAULT_AS_OF, MART_COMMENTS, read_interactions
 from martforge.sources.tables import cluster_for_write, compute_statistics, create_table, new_run_folder, replace_partitions, stage
 
@@ -31,13 +31,18 @@ def corrected_mart(raw: DataFrame, as_of: dt.date) -> DataFrame:
     facts = meetings.withColumn("refresh", refresh).where(F.col("refresh") <= F.lit(as_of)).groupBy(*PAIR, "report_dt").agg(
         F.count(F.lit(1)).alias("num_meetings"), F.min("refresh").alias("entered"), F.max("refresh").alias("completed")
     )
-    dense = rolling_sum(densify_weeks(facts, measures=["num_meetings", "entered", "completed"]), ["num_meetings"], names=["sum_num_meetings"])
-    weeks = Window.partitionBy(*PAIR).orderBy("calend_dt")
-    changed = F.greatest(
-        F.max("completed").over(weeks.rowsBetween(-3, Window.currentRow)),
-        F.min("entered").over(weeks.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        F.min("entered").over(weeks.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
-    )
+    grid = rolling_sum(fold_weeks(facts, measures=["num_meetings", "entered", "completed"]), ["num_meetings"], names=["sum_num_meetings"])
+    meeting_weeks = Window.partitionBy(*PAIR).orderBy(FACT_DAY)
+    first_entered = lambda start, end: F.min(F.get("entered", F.lit(0))).over(meeting_weeks.rowsBetween(start, end))
+    dense = unfold_weeks(grid.select(
+        "*",
+        trailing(F.max, "completed").alias("last_completed"),
+        first_entered(Window.unboundedPreceding, Window.currentRow).alias("entered_up_to"),
+        first_entered(Window.currentRow, Window.unboundedFollowing).alias("entered_from"),
+        first_entered(1, Window.unboundedFollowing).alias("entered_after"),
+    ))
+    entered_from = F.when(F.col("num_meetings").isNotNull(), F.col("entered_from")).otherwise(F.col("entered_after"))
+    changed = F.greatest("last_completed", "entered_up_to", entered_from)
     return dense.select(*PAIR, "calend_dt", "num_meetings", "sum_num_meetings", start_of_day(changed).alias("t_changed_dttm"))
 
 

@@ -176,8 +176,8 @@ MART_COMMENTS = {
 
 def rolling_meetings(facts: DataFrame) -> DataFrame:
     """Dense weekly rows per pair with the trailing four-week meeting sum."""
-    dense = densify_weeks(facts, measures=["num_meetings"])
-    return rolling_sum(dense, ["num_meetings"], names=["sum_num_meetings"])
+    grid = fold_weeks(facts, measures=["num_meetings"])
+    return unfold_weeks(rolling_sum(grid, ["num_meetings"], names=["sum_num_meetings"])).drop("report_dt")
 
 
 def weekly_rolling_mart(
@@ -330,8 +330,8 @@ def channel_facts(raw: DataFrame) -> DataFrame:
 def weekly_rolling_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free weekly grid per pair with counts per channel and their trailing four-week sums."""
     measures = [c + "s" for c in CHANNELS]
-    dense = densify_weeks(channel_facts(read_interactions(spark, tables_dir)), measures=measures)
-    out = rolling_sum(dense, measures)
+    grid = fold_weeks(channel_facts(read_interactions(spark, tables_dir)), measures=measures)
+    out = unfold_weeks(rolling_sum(grid, measures))
     return out.select(
         *PAIR, "calend_dt", *[F.col(m).cast("bigint") for m in measures], *[F.col(m + "_4w") for m in measures]
     )

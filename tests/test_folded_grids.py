@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from martforge.operators.series import carry_forward_bounded, rolling_sum
+from martforge.operators.weeks import densify_weeks
 from martforge.plans import interactions
 
 # Pairs with neighbouring weeks, gaps of every length up to six weeks, and one week only.
@@ -32,3 +33,15 @@ def test_carrying_forward_sorts_facts_only_and_gives_the_rows_of_the_whole_grid(
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.select(found.columns).collect()), key=str)
     assert dict(found.dtypes) == dict(expected.dtypes)
     assert sorts_after_unfolding(found) == 0
+
+
+def test_channel_sums_sort_facts_only_and_give_the_rows_of_the_whole_grid(spark, facts, monkeypatch):
+    counts = facts.selectExpr("user_id", "object_id", "report_dt", "num_meetings as meetings", "0L as calls", "num_meetings % 2 as chats", "7L as emails")
+    monkeypatch.setattr(interactions, "read_interactions", lambda *_: None)
+    monkeypatch.setattr(interactions, "channel_facts", lambda _: counts)
+    found = interactions.weekly_rolling_channels(spark, "")
+    measures = ["meetings", "calls", "chats", "emails"]
+    expected = rolling_sum(densify_weeks(counts, measures=measures), measures)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.select(found.columns).collect()), key=str)
+    assert sorts_after_unfolding(found) == 0
+    assert sorts_after_unfolding(interactions.rolling_meetings(facts)) == 0
