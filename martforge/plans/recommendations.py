@@ -21,6 +21,7 @@ from martforge.plans.interactions import read_interactions
 from martforge.sources.tables import new_run_folder, stage
 
 DEFAULT_AS_OF = dt.date(2026, 10, 5)
+# Whole weeks, like all of WINDOWS.
 OUTCOME_DAYS = 28
 TRAINING_PERIODS = 12
 ACTIVE_DAYS = 84
@@ -37,21 +38,35 @@ def pair_histories(raw: DataFrame, as_of: dt.date, periods: int = TRAINING_PERIO
     now = start_of_day(F.lit(as_of))
     past = raw.where((F.col("started_at") < now) & (F.col("loaded_at") < now))
     valid = valid_interactions(past, columns=("loaded_at",))
-    dated = valid.select(*PAIR, (F.col("channel") == "meeting").alias("meeting"), F.datediff(F.lit(as_of), F.to_date("started_at")).alias("age"), F.datediff(F.lit(as_of), F.to_date("loaded_at")).alias("loaded"))
-    # Days before as_of: 28 * period. Before midnight of a day means at least one day earlier.
-    rows = dated.select("*", F.explode(F.sequence(F.lit(0), F.lit(periods))).alias("period"))
-    age = F.col("age") - OUTCOME_DAYS * F.col("period")
-    known = (age >= 1) & (F.col("loaded") - OUTCOME_DAYS * F.col("period") >= 1)
-    outcome = F.col("meeting") & (age <= 0) & (age > -OUTCOME_DAYS)
-    count = lambda condition: F.count(F.when(condition, F.lit(1)))
-    kinds = {"meetings": F.col("meeting"), "others": ~F.col("meeting")}
-    summary = rows.where(known | outcome).groupBy(*PAIR, "period").agg(
-        *[count(known & kind & (age <= days)).alias(f"{name}_{days}") for name, kind in kinds.items() for days in WINDOWS],
-        F.min(F.when(known, age)).alias("last_contact"),
-        F.min(F.when(known & F.col("meeting"), age)).alias("last_meeting"),
-        F.max(outcome.cast("int")).alias("met"),
+    days_before = lambda c: F.datediff(F.lit(as_of), F.to_date(c))
+    started, loaded = days_before("started_at"), days_before("loaded_at")
+    # No summary counts contacts from this week before as_of on; they only tell when the last one was.
+    oldest = (OUTCOME_DAYS * periods + max(WINDOWS)) // 7
+    dated = valid.select(
+        *PAIR, (F.col("channel") == "meeting").alias("met"), started.alias("age"),
+        F.least(F.floor((started - 1) / 7), F.lit(oldest)).cast("int").alias("week"),
+        F.least(F.floor((F.least(started, loaded) - 1) / OUTCOME_DAYS), F.lit(periods)).cast("int").alias("known_to"),
+    )
+    weeks = dated.groupBy(*PAIR, "week", "known_to").agg(
+        F.count(F.when(F.col("met"), 1)).alias("meetings"), F.count(F.when(~F.col("met"), 1)).alias("others"),
+        F.min("age").alias("contact"), F.min(F.when(F.col("met"), F.col("age"))).alias("meeting"),
+    )
+    # A pair has few such weeks, at most as many as the periods span, so all its summaries come from one row.
+    week = F.struct("week", "known_to", "meetings", "others", "contact", "meeting")
+    pairs = weeks.groupBy(*PAIR).agg(F.collect_list(week).alias("weeks"), F.max("known_to").alias("known_to"))
+    rows = pairs.select(*PAIR, "weeks", F.explode(F.sequence(F.lit(0), "known_to")).alias("period"))
+    rows = rows.withColumn("known", F.filter("weeks", lambda w: w["known_to"] >= F.col("period")))
+    start = F.col("period") * (OUTCOME_DAYS // 7)
+
+    def count(kind: str, days: int) -> Column:
+        return F.aggregate("known", F.lit(0).cast("bigint"), lambda n, w: n + F.when(w["week"] < start + days // 7, w[kind]).otherwise(0))
+
+    last = lambda kind: F.array_min(F.transform("known", lambda w: w[kind])) - OUTCOME_DAYS * F.col("period")
+    outcome = F.exists("weeks", lambda w: (w["meetings"] > 0) & (w["week"] < start) & (w["week"] >= start - OUTCOME_DAYS // 7))
+    return rows.select(
+        *PAIR, "period", *[count(kind, days).alias(f"{kind}_{days}") for kind in ("meetings", "others") for days in WINDOWS],
+        last("contact").alias("last_contact"), last("meeting").alias("last_meeting"), outcome.cast("int").alias("met"),
     )
-    return summary.where("last_contact is not null")
 
 
 def features() -> dict[str, Column]:
