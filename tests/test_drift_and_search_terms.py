@@ -1,6 +1,7 @@
 """Feature drift and distinctive search terms, against their SQL and on rows made up for these tests."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -24,6 +25,26 @@ def test_distance_tells_how_far_values_have_moved(spark):
     assert found == {0: None, 7: 0.0, 35: 1.0, 36: pytest.approx(0.5), 90: None, 91: None}
 
 
+def test_values_are_compared_in_steps_without_repeating_them(spark, monkeypatch):
+    monkeypatch.setattr(drift, "STEP_ROWS", 300, raising=False)
+    rng, start = random.Random(5), dt.datetime(2026, 3, 1)
+    draw = lambda week: rng.choice([None, 0.0, 0.0, float("inf"), *[rng.gauss(week / 4, 1) for _ in range(12)]])
+    weeks = {week: [draw(week) for _ in range(200)] for week in range(7)}
+    rows = [(1, 2, start + dt.timedelta(weeks=week), 1, v) for week, own in weeks.items() for v in own]
+    table = spark.createDataFrame(rows, "user_id int, object_id int, report_dt timestamp_ntz, week_num int, made_up double")
+    spread = drift.with_baseline(drift.value_counts({"made_up": table}), 28).persist()
+
+    def distance(week):
+        own, base = ([v for w in group for v in weeks.get(w, []) if v is not None] for group in ([week], range(week - 4, week)))
+        share = lambda group, x: sum(v <= x for v in group) / len(group)
+        return max(abs(share(own, x) - share(base, x)) for x in own + base) if base else None
+
+    found = {(r["report_dt"] - start.date()).days // 7: r["distance"] for r in drift.distances(spread).collect()}
+    assert found == {week: pytest.approx(distance(week)) if week else None for week in weeks}
+    # Five steps and the missing values, for each of seven dates.
+    assert spread.count() == 7 * (5 + 1)
+
+
 def test_words_count_once_per_candidate_whatever_their_case(spark):
     texts = spark.createDataFrame([("a", "Python python, SQL"), ("b", "PYTHON sql"), ("c", "Cobol SQL 42"), ("d", None), ("e", "unseen")], "resume_id string, text string")
     found = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (2, "a"), (3, "d")], "vacancy_code bigint, resume_id string")
